@@ -6,4 +6,10 @@ within a window, handling watermarks and late data, and keeping running per-key
 state that can expire and survives a restart.
 """
 
-__all__ = ["session"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run on executors (grouped pandas functions, stateful
+# stream steps) are shipped by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

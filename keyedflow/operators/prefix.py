@@ -41,8 +41,9 @@ class Blocks:
     width: int
     count: int
 
-    def of(self, order: Column) -> Column:
-        return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
+    def of(self, order: str) -> Column:
+        """The block of each row, by exact integer division of the order column."""
+        return F.expr(f"(`{order}` - ({self.low})) div {self.width}")
 
 
 def plan_blocks(
@@ -114,7 +115,7 @@ def _combine(op: str, earlier: Column, within: Column, within_order: Column | No
 def prefix(
     df: DataFrame,
     keys: list[str],
-    order: str,
+    order: str | list[str],
     specs: list[Running],
     *,
     inclusive: bool = True,
@@ -123,13 +124,23 @@ def prefix(
     """Add one running-aggregate column per spec, per key in ``order``.
 
     ``inclusive`` counts the current row; otherwise only strictly earlier rows.
-    ``order`` must be unique within a key and keys must not be null. ``count``
+    ``order`` is one column or a list compared left to right; the first must be
+    an integer or a timestamp, and blocks are ranges of it. ``order`` must be unique within a key and keys must not be null. ``count``
     counts rows whose value is not null (pass ``F.lit(1)`` to count rows).
     """
-    if blocks is None:
-        blocks = plan_blocks(df, order)
     cols = list(df.columns)
-    rows = df.withColumn(_BLOCK, blocks.of(F.col(order)))
+    order_cols = [order] if isinstance(order, str) else list(order)
+    # Blocks are ranges of the leading order column (as microseconds for times).
+    lead = order_cols[0]
+    if dict(df.dtypes)[lead] in ("timestamp", "timestamp_ntz"):
+        df = df.withColumn("__lead", F.unix_micros(F.col(lead).cast("timestamp")))
+        lead = "__lead"
+    if blocks is None:
+        blocks = plan_blocks(df, lead)
+    sort_key = F.col(order_cols[0]) if len(order_cols) == 1 else F.struct(*order_cols)
+    order = "__sort"
+    df = df.withColumn(order, sort_key)
+    rows = df.withColumn(_BLOCK, blocks.of(lead))
     for i, spec in enumerate(specs):
         rows = rows.withColumn(_val(i), spec.value)
         if spec.op == "last":
@@ -149,7 +160,7 @@ def prefix(
 
     # Level 1b: one total per (key, block), partially aggregated before the shuffle.
     block_aggs = []
-    source = df.withColumn(_BLOCK, blocks.of(F.col(order)))
+    source = df.withColumn(_BLOCK, blocks.of(lead))
     for i, spec in enumerate(specs):
         source = source.withColumn(_val(i), spec.value)
         if spec.op == "last":
