@@ -107,3 +107,64 @@ def mean_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         {"mean": F.col("total").cast("double") / F.nullif(F.col("n"), F.lit(0))},
     )
     return res.select("key_id", WINDOW_START, WINDOW_END, "total", "n", "mean")
+
+
+# DuckDB statements of what the running-state jobs return, over a view named key_values.
+_RUNNING = """
+r AS (SELECT seq, key_id, value, event_ms,
+  sum(coalesce(value, 0)) OVER (PARTITION BY key_id ORDER BY seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS incl,
+  min(value) OVER (PARTITION BY key_id ORDER BY seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS least
+  FROM key_values)
+"""
+
+TOTALS_SQL = f"""WITH {_RUNNING}
+SELECT seq, key_id, value, CAST(incl AS BIGINT) AS total FROM r"""
+
+PRIOR_TOTALS_SQL = f"""WITH {_RUNNING}
+SELECT seq, key_id, value, CAST(incl - coalesce(value, 0) AS BIGINT) AS prior_total FROM r"""
+
+MINIMA_SQL = f"""WITH {_RUNNING}
+SELECT seq, key_id, value, least FROM r"""
+
+ZERO_SEEDED_MINIMA_SQL = f"""WITH {_RUNNING}
+SELECT seq, key_id, value, least(0, coalesce(least, 0)) AS least FROM r"""
+
+RUNNING_STATS_SQL = f"""WITH {_RUNNING}
+SELECT seq, key_id, value, least AS least_so_far,
+  CAST(incl - coalesce(value, 0) AS BIGINT) AS prior_total FROM r"""
+
+_EXPIRING = """
+g AS (SELECT *, CASE WHEN lag(event_ms) OVER (PARTITION BY key_id ORDER BY seq) IS NULL
+      OR event_ms - lag(event_ms) OVER (PARTITION BY key_id ORDER BY seq) >= 10000 THEN 1 ELSE 0 END AS restart
+  FROM key_values),
+h AS (SELECT *, sum(restart) OVER (PARTITION BY key_id ORDER BY seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment FROM g),
+e AS (SELECT *, sum(coalesce(value, 0)) OVER (PARTITION BY key_id, segment ORDER BY seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS incl FROM h)
+"""
+
+EXPIRING_TOTALS_SQL = f"""WITH {_EXPIRING}
+SELECT seq, key_id, value, event_ms, CAST(incl AS BIGINT) AS total FROM e"""
+
+EXPIRING_PRIOR_TOTALS_SQL = f"""WITH {_EXPIRING}
+SELECT seq, key_id, value, event_ms, CAST(incl - coalesce(value, 0) AS BIGINT) AS prior_total FROM e"""
+
+WATERMARKED_VALUES_SQL = """SELECT seq, key_id, make_timestamp(event_ms * 1000) AS event_time,
+  make_timestamp((coalesce(max(event_ms) OVER (ORDER BY seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 10000) * 1000) AS watermark
+FROM key_values"""
+
+REDUCED_WINDOWS_SQL = """WITH w AS (
+  SELECT *, event_ms - (((event_ms % 10000) + 10000) % 10000) AS ws,
+    row_number() OVER (PARTITION BY key_id, event_ms - (((event_ms % 10000) + 10000) % 10000)
+                       ORDER BY value, seq) AS rn
+  FROM key_values WHERE value IS NOT NULL)
+SELECT key_id, make_timestamp((ws + 10000) * 1000) AS window_end, seq, value FROM w WHERE rn = 1"""
+
+MEAN_WINDOWS_SQL = """WITH w AS (
+  SELECT key_id, value, event_ms - (((event_ms % 10000) + 10000) % 10000) AS ws FROM key_values)
+SELECT key_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
+  CAST(sum(value) AS BIGINT) AS total, count(value) AS n, sum(value) / NULLIF(count(value), 0) AS mean
+FROM w GROUP BY key_id, ws"""

@@ -75,3 +75,30 @@ def name_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
         _first_last,
         "name string, n long, first_ms long, last_ms long, window_start timestamp, window_end timestamp",
     )
+
+
+# DuckDB statements of what the join jobs return, over views person_ages and
+# person_sexes; windows are 3 s of event_ms.
+_PAIRS = """
+a AS (SELECT name, age, event_ms - (((event_ms % 3000) + 3000) % 3000) AS ws FROM person_ages),
+x AS (SELECT name, sex, event_ms - (((event_ms % 3000) + 3000) % 3000) AS ws FROM person_sexes),
+pairs AS (SELECT a.name, x.sex, a.age, a.ws FROM a JOIN x ON a.name = x.name AND a.ws = x.ws)
+"""
+
+JOINED_PAIRS_SQL = f"""WITH {_PAIRS}
+SELECT name, sex, age, make_timestamp(ws * 1000) AS window_start,
+  make_timestamp((ws + 3000) * 1000) AS window_end FROM pairs"""
+
+JOINED_NAMES_SQL = f"""WITH {_PAIRS}
+SELECT name, sex, age FROM pairs"""
+
+AGE_BY_SEX_SQL = f"""WITH {_PAIRS}
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end,
+  sex, count(*) AS pairs, avg(age) AS avg_age
+FROM pairs GROUP BY ws, sex"""
+
+NAME_WINDOW_CONTENTS_SQL = """WITH a AS (
+  SELECT name, event_ms, event_ms - (((event_ms % 3000) + 3000) % 3000) AS ws FROM person_ages)
+SELECT name, count(*) AS n, min(event_ms) AS first_ms, max(event_ms) AS last_ms,
+  make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end
+FROM a GROUP BY name, ws"""

@@ -88,3 +88,74 @@ def record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordination-free unique ids per record: partition rank + n * partition count."""
     res = batches.assign_ids(_sales(spark, data_dir), "partition", "offset")
     return res.select("partition", "offset", "id")
+
+
+# DuckDB statements of what the sales jobs return, over a view named sales_log.
+# Fields follow the JVM split on '|': trailing empty fields dropped.
+_FIELDS = r"""
+f AS (
+  SELECT partition, "offset", published_at, value,
+    CASE WHEN value IS NULL THEN NULL
+         WHEN value = '' THEN ['']
+         WHEN regexp_replace(value, '\|+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(value, '\|+$', ''), '|') END AS fields
+  FROM sales_log),
+p AS (
+  SELECT *, len(fields) AS nf,
+    CASE WHEN len(fields) = 3 AND regexp_full_match(fields[3], '[+-]?[0-9]+')
+         THEN TRY_CAST(fields[3] AS INTEGER) END AS amount,
+    fields[1] AS key
+  FROM f),
+ok AS (SELECT partition, "offset", published_at, key, amount FROM p WHERE amount IS NOT NULL)
+"""
+
+THREE_FIELD_RECORDS_SQL = f"""WITH {_FIELDS}
+SELECT partition, "offset", value FROM p WHERE nf = 3"""
+
+ACCEPTED_SALES_SQL = f"""WITH {_FIELDS}
+SELECT partition, "offset", timezone('UTC', published_at) AS published_at, key, amount FROM ok"""
+
+SALES_REJECTS_SQL = f"""WITH {_FIELDS}
+SELECT partition, "offset", value,
+  CASE WHEN value IS NULL THEN 'null_value' WHEN nf <> 3 THEN 'field_count' ELSE 'bad_amount' END AS reason
+FROM p WHERE amount IS NULL"""
+
+SALES_WINDOWS_SQL = f"""WITH {_FIELDS},
+w AS (SELECT key, amount, epoch_us(published_at) - (((epoch_us(published_at) % 10000000) + 10000000) % 10000000) AS ws
+      FROM ok)
+SELECT key, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+  CAST(sum(amount) AS BIGINT) AS total, count(*) AS n
+FROM w GROUP BY key, ws"""
+
+PRIOR_SALE_TOTALS_SQL = f"""WITH {_FIELDS}
+SELECT partition, "offset", key, amount,
+  CAST(coalesce(sum(amount) OVER (PARTITION BY key ORDER BY published_at, partition, "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS prior_total
+FROM ok"""
+
+SALE_RUNNING_TOTALS_SQL = f"""WITH {_FIELDS}
+SELECT partition, "offset", key, amount,
+  CAST(sum(amount) OVER (PARTITION BY key ORDER BY published_at, partition, "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+FROM ok"""
+
+RAW_RELEASE_GROUPS_SQL = """WITH n AS (
+  SELECT partition, "offset", value,
+    (row_number() OVER (PARTITION BY partition ORDER BY "offset") - 1) // 3 AS flush_id,
+    count(*) OVER (PARTITION BY partition) AS c
+  FROM sales_log)
+SELECT partition, "offset", value, flush_id, flush_id * 3 + 3 > c AS pending FROM n"""
+
+SALES_RELEASE_GROUPS_SQL = f"""WITH {_FIELDS},
+n AS (SELECT partition, "offset", key, amount,
+    (row_number() OVER (PARTITION BY partition ORDER BY "offset") - 1) // 3 AS flush_id,
+    count(*) OVER (PARTITION BY partition) AS c
+  FROM ok)
+SELECT partition, "offset", key, amount, flush_id, flush_id * 3 + 3 > c AS pending FROM n"""
+
+RECORD_IDS_SQL = """WITH r AS (
+  SELECT partition, "offset",
+    dense_rank() OVER (ORDER BY partition) - 1 AS i,
+    row_number() OVER (PARTITION BY partition ORDER BY "offset") AS n
+  FROM sales_log)
+SELECT partition, "offset", i + n * (SELECT count(DISTINCT partition) FROM sales_log) AS id FROM r"""

@@ -152,3 +152,118 @@ def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts over 15-second arrival windows starting every 5 seconds."""
     tokens = ingest.tokenize(_lines(spark, data_dir))
     return win.window_count(tokens, "token", "received_at", SLIDING_SIZE, SLIDING_SLIDE)
+
+
+# DuckDB statements of what the word jobs return, over views word_scores and
+# word_lines. Windows are computed on epoch microseconds of received_at.
+_SCORES = """
+s AS (
+  SELECT seq, word, score, epoch_us(received_at) AS us,
+    epoch_us(received_at) - (((epoch_us(received_at) % 10000000) + 10000000) % 10000000) AS ws
+  FROM word_scores)
+"""
+
+ARRIVAL_WINDOWS_SQL = f"""WITH {_SCORES}
+SELECT seq, word, score, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end
+FROM s"""
+
+SCORE_SUMS_SQL = f"""WITH {_SCORES}
+SELECT word, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+  CAST(sum(score) AS BIGINT) AS total
+FROM s GROUP BY word, ws"""
+
+SCORE_MEANS_SQL = f"""WITH {_SCORES}
+SELECT word, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+  avg(score) AS mean
+FROM s GROUP BY word, ws"""
+
+SCORE_STATS_SQL = f"""WITH {_SCORES}
+SELECT word, make_timestamp(ws) AS window_start, CAST(sum(score) AS BIGINT) AS total,
+  min(score) AS min_score, max(score) AS max_score,
+  CAST(sum(score) AS BIGINT) // NULLIF(count(score), 0) AS int_avg,
+  (ws + 10000000) // 1000 AS window_end_ms
+FROM s GROUP BY word, ws"""
+
+SCORE_MIN_RECORDS_SQL = f"""WITH {_SCORES},
+r AS (SELECT *, row_number() OVER (PARTITION BY word, ws ORDER BY score, seq) AS rn
+      FROM s WHERE score IS NOT NULL)
+SELECT make_timestamp(ws + 10000000) AS window_end, word, score, seq FROM r WHERE rn = 1"""
+
+WORD_AGGREGATES_SQL = f"""WITH {_SCORES},
+m AS (SELECT word, ws, seq AS min_seq FROM (
+        SELECT *, row_number() OVER (PARTITION BY word, ws ORDER BY score, seq) AS rn
+        FROM s WHERE score IS NOT NULL) WHERE rn = 1)
+SELECT s.word, make_timestamp(s.ws) AS window_start, make_timestamp(s.ws + 10000000) AS window_end,
+  CAST(sum(score) AS BIGINT) AS total, avg(score) AS mean, min(score) AS min_score,
+  max(score) AS max_score, CAST(sum(score) AS BIGINT) // NULLIF(count(score), 0) AS int_avg,
+  any_value(m.min_seq) AS min_seq
+FROM s LEFT JOIN m ON s.word = m.word AND s.ws = m.ws
+GROUP BY s.word, s.ws"""
+
+SLIDING_SUMS_SQL = """WITH s AS (
+  SELECT word, score, epoch_us(received_at) - (((epoch_us(received_at) % 5000000) + 5000000) % 5000000) AS p
+  FROM word_scores),
+x AS (SELECT word, score, p - k * 5000000 AS ws FROM s, (SELECT unnest([0, 1, 2]) AS k))
+SELECT word, make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end,
+  CAST(sum(score) AS BIGINT) AS total
+FROM x GROUP BY word, ws"""
+
+COUNT_WINDOW_SUMS_SQL = """WITH r AS (
+  SELECT word, seq, score, (row_number() OVER (PARTITION BY word ORDER BY seq) - 1) // 5 AS g
+  FROM word_scores)
+SELECT word, g AS group_no, min(seq) AS first_seq, max(seq) AS last_seq,
+  CAST(sum(score) AS BIGINT) AS total
+FROM r GROUP BY word, g HAVING count(*) = 5"""
+
+EARLY_FIRINGS_SQL = f"""WITH {_SCORES},
+w AS (SELECT word, ws, min(us) AS first_us FROM s GROUP BY word, ws),
+t AS (SELECT word, ws, unnest(generate_series(
+        first_us - (((first_us % 5000000) + 5000000) % 5000000) + 5000000, ws + 10000000, 5000000)) AS t
+      FROM w)
+SELECT t.word, make_timestamp(t.ws) AS window_start, make_timestamp(t.ws + 10000000) AS window_end,
+  make_timestamp(t.t) AS fire_time, CAST(sum(s.score) AS BIGINT) AS total
+FROM t JOIN s ON s.word = t.word AND s.ws = t.ws AND s.us < t.t
+GROUP BY t.word, t.ws, t.t"""
+
+LAST_THREE_PRODUCTS_SQL = f"""WITH {_SCORES},
+r AS (SELECT *, row_number() OVER (PARTITION BY word, ws ORDER BY seq DESC) AS rn
+      FROM s WHERE score IS NOT NULL)
+SELECT word, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+  CAST(product(score) AS BIGINT) AS product, CAST(count(*) AS INTEGER) AS n_used
+FROM r WHERE rn <= 3 GROUP BY word, ws"""
+
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+
+LINE_TOKENS_SQL = f"""WITH t AS (
+  SELECT line_no, received_at,
+    list_filter(string_split_regex(text, '{_WS}+'), lambda x: x <> '') AS toks
+  FROM word_lines),
+u AS (SELECT line_no, received_at, toks, unnest(range(len(toks))) AS i FROM t)
+SELECT line_no, CAST(i AS INTEGER) AS pos, toks[i + 1] AS token FROM u"""
+
+LINE_PIECES_SQL = f"""WITH t AS (
+  SELECT line_no,
+    CASE WHEN text = '' THEN ['']
+         WHEN regexp_replace(text, '{_WS}+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split_regex(regexp_replace(text, '{_WS}+$', ''), '{_WS}+') END AS toks
+  FROM word_lines),
+u AS (SELECT line_no, toks, unnest(range(len(toks))) AS i FROM t)
+SELECT line_no, CAST(i AS INTEGER) AS pos, toks[i + 1] AS token FROM u"""
+
+_TOKENS = f"""t AS (
+  SELECT epoch_us(received_at) AS us,
+    unnest(list_filter(string_split_regex(text, '{_WS}+'), lambda x: x <> '')) AS token
+  FROM word_lines)"""
+
+WORD_COUNTS_SQL = f"""WITH {_TOKENS},
+w AS (SELECT token, us - (((us % 10000000) + 10000000) % 10000000) AS ws FROM t)
+SELECT token, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+  count(*) AS n
+FROM w GROUP BY token, ws"""
+
+SLIDING_WORD_COUNTS_SQL = f"""WITH {_TOKENS},
+p AS (SELECT token, us - (((us % 5000000) + 5000000) % 5000000) AS p FROM t),
+w AS (SELECT token, p - k * 5000000 AS ws FROM p, (SELECT unnest([0, 1, 2]) AS k))
+SELECT token, make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end,
+  count(*) AS n
+FROM w GROUP BY token, ws"""
