@@ -42,6 +42,29 @@ def with_window(df: DataFrame, time: str, size: str, slide: str | None = None) -
     )
 
 
+def grouped_by_window(df: DataFrame, keys: list[str], time: str, size: str, slide: str | None = None):
+    """``groupBy(keys, window)`` with the window as Spark's struct column.
+
+    Grouping by the ``window(...)`` expression itself (not its flattened bounds)
+    lets Spark tie a stream's watermark to the window, so closed windows are
+    emitted and their state is freed. ``flatten_window`` turns the struct into
+    ``window_start`` and ``window_end`` after the aggregation.
+    """
+    w = F.window(time, size) if slide is None else F.window(time, size, slide)
+    return df.groupBy(*keys, w.alias("window"))
+
+
+def flatten_window(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace the ``window`` struct by ``window_start`` and ``window_end`` after the keys."""
+    rest = [c for c in df.columns if c != "window" and c not in keys]
+    return df.select(
+        *keys,
+        F.col("window.start").alias(WINDOW_START),
+        F.col("window.end").alias(WINDOW_END),
+        *rest,
+    )
+
+
 def window_stats(
     df: DataFrame, keys, time: str, size: str, value: str, order: str | None = None
 ) -> DataFrame:
@@ -61,7 +84,7 @@ def window_stats(
     ]
     if order is not None:
         aggs.append(F.min(pack_int_long(F.col(value), F.col(order))).alias("__argmin"))
-    out = with_window(df, time, size).groupBy(*keys, WINDOW_START, WINDOW_END).agg(*aggs)
+    out = flatten_window(grouped_by_window(df, keys, time, size).agg(*aggs), keys)
     out = out.withColumn("mean", F.col("total").cast("double") / F.col("n")).withColumn(
         "int_avg", F.expr("total div nullif(n, 0)")
     )
@@ -73,21 +96,15 @@ def window_stats(
 def window_sum(df: DataFrame, keys, time: str, size: str, value: str, slide: str | None = None) -> DataFrame:
     """Sum of non-null values per key and (tumbling or sliding) window; null if all null."""
     keys = _keys(keys)
-    return (
-        with_window(df, time, size, slide)
-        .groupBy(*keys, WINDOW_START, WINDOW_END)
-        .agg(F.sum(value).cast("long").alias("total"))
+    return flatten_window(
+        grouped_by_window(df, keys, time, size, slide).agg(F.sum(value).cast("long").alias("total")), keys
     )
 
 
 def window_count(df: DataFrame, keys, time: str, size: str, slide: str | None = None) -> DataFrame:
     """Rows per key and (tumbling or sliding) window."""
     keys = _keys(keys)
-    return (
-        with_window(df, time, size, slide)
-        .groupBy(*keys, WINDOW_START, WINDOW_END)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return flatten_window(grouped_by_window(df, keys, time, size, slide).agg(F.count(F.lit(1)).alias("n")), keys)
 
 
 def window_min_record(df: DataFrame, keys, time: str, size: str, value: str, order: str) -> DataFrame:
@@ -99,9 +116,12 @@ def window_min_record(df: DataFrame, keys, time: str, size: str, value: str, ord
     keys = _keys(keys)
     packed = pack_int_long(F.col(value), F.col(order))
     return (
-        with_window(df.where(F.col(value).isNotNull()), time, size)
-        .groupBy(*keys, WINDOW_START, WINDOW_END)
-        .agg(F.min(packed).alias("__argmin"))
+        flatten_window(
+            grouped_by_window(df.where(F.col(value).isNotNull()), keys, time, size).agg(
+                F.min(packed).alias("__argmin")
+            ),
+            keys,
+        )
         .select(
             *keys,
             WINDOW_START,
@@ -211,8 +231,11 @@ def window_aggregate(
     to expressions over the accumulator columns. Works on streams too.
     """
     keys = _keys(keys)
-    out = with_window(df, time, size).groupBy(*keys, WINDOW_START, WINDOW_END).agg(
-        *[expr.alias(name) for name, expr in accumulators.items()]
+    out = flatten_window(
+        grouped_by_window(df, keys, time, size).agg(
+            *[expr.alias(name) for name, expr in accumulators.items()]
+        ),
+        keys,
     )
     for name, expr in (finish or {}).items():
         out = out.withColumn(name, expr)
