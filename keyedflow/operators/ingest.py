@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import (
-    NON_WORD,
     PIPE,
     WHITESPACE,
     counted_fields,
@@ -25,6 +24,11 @@ from keyedflow.functions.text import (
 REASON = "reason"
 
 
+# The first two fields of a split on non-word runs, read with one anchored match:
+# an optional leading word run (field 0), a delimiter run, a word run (field 1).
+_EVENT_FIELDS = "^([A-Za-z0-9_]*)[^A-Za-z0-9_]+([A-Za-z0-9_]+)"
+
+
 def annotate_event_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``code``, ``event_ms``, ``event_time`` and ``reason`` to raw event lines.
 
@@ -35,19 +39,22 @@ def annotate_event_lines(df: DataFrame, line: str = "line") -> DataFrame:
     time in epoch milliseconds. A minus sign is a delimiter, so ``a,-5`` reads as
     ``(a, 5)``. ``reason`` is null for accepted lines, else ``missing_time`` (fewer
     than two fields) or ``bad_time``.
+
+    Only the first two fields matter, so they are read with one anchored regular
+    expression instead of splitting the whole line: the work per line stops
+    after the second field, however long the line is.
     """
-    fields = split_dropping_trailing(F.col(line), NON_WORD)
-    annotated = df.withColumn("__fields", fields)
-    ms = strict_long(F.get(F.col("__fields"), 1))
-    annotated = annotated.withColumn("code", F.get(F.col("__fields"), 0)).withColumn("event_ms", ms)
+    col = F.col(line)
+    has_two = col.rlike(_EVENT_FIELDS)
+    annotated = df.withColumn(
+        "code", F.when(has_two, F.regexp_extract(col, _EVENT_FIELDS, 1))
+    ).withColumn("event_ms", F.when(has_two, strict_long(F.regexp_extract(col, _EVENT_FIELDS, 2))))
     reason = (
-        F.when(F.size("__fields") < 2, F.lit("missing_time"))
+        F.when(~has_two, F.lit("missing_time"))
         .when(F.col("event_ms").isNull(), F.lit("bad_time"))
     )
-    return (
-        annotated.withColumn(REASON, reason)
-        .withColumn("event_time", millis_to_timestamp(F.col("event_ms")))
-        .drop("__fields")
+    return annotated.withColumn(REASON, reason).withColumn(
+        "event_time", millis_to_timestamp(F.col("event_ms"))
     )
 
 
@@ -70,12 +77,19 @@ def event_line_rejects(df: DataFrame, line: str = "line", id_col: str = "line_no
     )
 
 
+# Exactly three pipe-separated fields once trailing empty fields are dropped:
+# two fields, then a non-empty third, then nothing but pipes.
+_THREE_FIELDS = "^([^|]*)[|]([^|]*)[|]([^|]+)[|]*\\z"
+
+
 def filter_field_count(df: DataFrame, value: str = "value", n: int = 3) -> DataFrame:
     """Records whose value has exactly ``n`` pipe-separated fields.
 
     Trailing empty fields are not counted, empty fields before a non-empty one
     are; a value made only of pipes has no fields; null values are dropped.
     """
+    if n == 3:
+        return df.where(F.col(value).rlike(_THREE_FIELDS))
     return df.where(F.col(value).isNotNull() & (counted_fields(F.col(value), PIPE) == n))
 
 
@@ -86,18 +100,19 @@ def annotate_sales_lines(df: DataFrame, value: str = "value") -> DataFrame:
     signed run of ASCII digits within the 32-bit range (leading zeros allowed,
     no blanks, decimals or exponents). ``reason`` is the first that applies of
     ``null_value``, ``field_count`` and ``bad_amount``, or null when accepted.
+    The three fields are read with one anchored regular expression.
     """
-    fields = split_dropping_trailing(F.col(value), PIPE)
-    out = df.withColumn("__fields", fields)
-    out = out.withColumn("key", F.get(F.col("__fields"), 0)).withColumn(
-        "amount", strict_int(F.get(F.col("__fields"), 2))
+    col = F.col(value)
+    three = col.rlike(_THREE_FIELDS)
+    out = df.withColumn("key", F.when(three, F.regexp_extract(col, _THREE_FIELDS, 1))).withColumn(
+        "amount", F.when(three, strict_int(F.regexp_extract(col, _THREE_FIELDS, 3)))
     )
     reason = (
-        F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(F.size("__fields") != 3, F.lit("field_count"))
+        F.when(col.isNull(), F.lit("null_value"))
+        .when(~three, F.lit("field_count"))
         .when(F.col("amount").isNull(), F.lit("bad_amount"))
     )
-    return out.withColumn(REASON, reason).drop("__fields")
+    return out.withColumn(REASON, reason)
 
 
 def parse_sales_lines(df: DataFrame, value: str = "value") -> DataFrame:

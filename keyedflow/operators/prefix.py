@@ -8,7 +8,7 @@ job. ``prefix`` computes the same columns in two levels instead:
    the table so a block holds about ``rows_per_block`` rows whatever the keys.
 2. Each ``(key, block)`` gets a running aggregate over its own rows (a window
    partitioned by key *and* block, so a hot key is spread over many tasks) and a
-   block total (a partial aggregation, combined map-side before the shuffle).
+   block total, aggregated from the same shuffled rows.
 3. The block totals, one row per ``(key, block)``, get an exclusive running
    aggregate over earlier blocks of the key; a hot key has at most one row per
    block there.
@@ -59,7 +59,9 @@ def plan_blocks(
     if stats is None or stats["lo"] is None:
         return Blocks(0, 1, 1)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    count = max(1, min(max_blocks, math.ceil(n / max(1, rows_per_block))))
+    # Enough blocks to keep every core busy even when the table is small.
+    floor_count = 4 * df.sparkSession.sparkContext.defaultParallelism
+    count = max(1, min(max_blocks, n, max(floor_count, math.ceil(n / max(1, rows_per_block)))))
     width = max(1, math.ceil((hi - lo + 1) / count))
     return Blocks(lo, width, math.ceil((hi - lo + 1) / width))
 
@@ -158,20 +160,16 @@ def prefix(
         if spec.op == "last":
             rows = rows.withColumn(f"__wo{i}", F.max(_ord(i)).over(w_block))
 
-    # Level 1b: one total per (key, block), partially aggregated before the shuffle.
+    # Level 1b: one total per (key, block), from the rows already partitioned by
+    # (key, block) for the window above, so it adds no shuffle and no re-read.
     block_aggs = []
-    source = df.withColumn(_BLOCK, blocks.of(lead))
-    for i, spec in enumerate(specs):
-        source = source.withColumn(_val(i), spec.value)
-        if spec.op == "last":
-            source = source.withColumn(_ord(i), F.when(spec.value.isNotNull(), F.col(order)))
     for i, spec in enumerate(specs):
         if spec.op == "last":
             block_aggs.append(F.max_by(_val(i), _ord(i)).alias(f"__b{i}"))
             block_aggs.append(F.max(_ord(i)).alias(f"__bo{i}"))
         else:
             block_aggs.append(_window_agg(spec.op, _val(i), order).alias(f"__b{i}"))
-    totals = source.groupBy(*keys, _BLOCK).agg(*block_aggs)
+    totals = rows.groupBy(*keys, _BLOCK).agg(*block_aggs)
 
     # Level 2: exclusive running aggregate over the key's earlier blocks.
     w_earlier = Window.orderBy(_BLOCK) if not keys else Window.partitionBy(*keys).orderBy(_BLOCK)

@@ -296,7 +296,8 @@ def window_apply(
 
     ``func`` receives one pandas DataFrame per key and window, with the
     ``window_start`` and ``window_end`` columns added, and returns rows matching
-    ``schema``. Rows are shuffled once by key and window and sorted within each
+    ``schema``: a pandas DataFrame, or a list of tuples in schema order (cheaper
+    when a window yields a row or two). Rows are shuffled once by key and window and sorted within each
     partition, so a window's rows are contiguous; each Python worker then walks
     its partition's Arrow batches and calls ``func`` per window, carrying a
     window that spans two batches over to the next. That avoids a Python round
@@ -310,7 +311,7 @@ def window_apply(
     return ordered.mapInPandas(_per_window(func, group_cols), schema)
 
 
-def _per_window(func: Callable[[pd.DataFrame], pd.DataFrame], group_cols: list[str]):
+def _per_window(func: Callable[[pd.DataFrame], object], group_cols: list[str]):
     def run(batches):
         carry = None
         for batch in batches:
@@ -323,9 +324,29 @@ def _per_window(func: Callable[[pd.DataFrame], pd.DataFrame], group_cols: list[s
             carry = batch[tail]
             done = batch[~tail]
             if not done.empty:
-                out = [func(g) for _, g in done.groupby(group_cols, sort=False, dropna=False)]
-                yield pd.concat(out, ignore_index=True)
+                out = _collect(func(g) for _, g in done.groupby(group_cols, sort=False, dropna=False))
+                if out is not None:
+                    yield out
         if carry is not None and not carry.empty:
-            yield func(carry)
+            out = _collect([func(carry)])
+            if out is not None:
+                yield out
 
     return run
+
+
+def _collect(results) -> pd.DataFrame | None:
+    """One frame from per-window results given as frames or as lists of row tuples."""
+    frames, rows = [], []
+    for res in results:
+        if isinstance(res, pd.DataFrame):
+            frames.append(res)
+        else:
+            rows.extend(res)
+    if rows:
+        frames.append(pd.DataFrame.from_records(rows))
+    if not frames:
+        return None
+    if len(frames) == 1:
+        return frames[0]
+    return pd.concat(frames, ignore_index=True)

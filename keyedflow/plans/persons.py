@@ -50,18 +50,19 @@ def age_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select(WINDOW_START, WINDOW_END, "sex", "pairs", "avg_age")
 
 
-def _first_last(pdf: pd.DataFrame) -> pd.DataFrame:
+def _first_last(pdf: pd.DataFrame) -> list[tuple]:
     """Row count and first and last event time of one name's window."""
-    return pd.DataFrame(
-        {
-            "name": [pdf["name"].iloc[0]],
-            "n": [len(pdf)],
-            "first_ms": [pdf["event_ms"].min()],
-            "last_ms": [pdf["event_ms"].max()],
-            WINDOW_START: [pdf[WINDOW_START].iloc[0]],
-            WINDOW_END: [pdf[WINDOW_END].iloc[0]],
-        }
-    )
+    ms = pdf["event_ms"]
+    return [
+        (
+            pdf["name"].iat[0],
+            len(pdf),
+            int(ms.min()),
+            int(ms.max()),
+            pdf[WINDOW_START].iat[0],
+            pdf[WINDOW_END].iat[0],
+        )
+    ]
 
 
 def name_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
