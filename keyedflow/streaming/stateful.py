@@ -355,3 +355,60 @@ def stream_assign_ids(
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+def stateful_map(
+    stream: DataFrame,
+    keys: list[str],
+    order: list[str],
+    step,
+    output_schema: str,
+    state_schema: str,
+) -> DataFrame:
+    """Apply a user step to each key's rows in ``order``, with per-key state.
+
+    ``step(key, rows, state)`` receives the key tuple, the key's rows of one
+    micro-batch as a pandas DataFrame sorted by ``order``, and the saved state
+    (a tuple matching ``state_schema``, or ``None`` at first). It returns
+    ``(output_rows, new_state)``: a pandas DataFrame matching ``output_schema``
+    and the tuple to save (``None`` removes the state). The state is
+    checkpointed with the query, so a restarted query continues from it.
+    """
+
+    def run(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        out, new_state = step(key, pdf, state.get if state.exists else None)
+        if new_state is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update(tuple(new_state))
+        if out is not None and len(out):
+            yield out
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        run,
+        outputStructType=output_schema,
+        stateStructType=state_schema,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def prior_total_step(value: str, out_cols: list[str]):
+    """A user step for ``stateful_map``: the total of the key's earlier values
+    before each row (state: the total so far, absent at first)."""
+
+    def step(key, rows: pd.DataFrame, state):
+        total = 0 if state is None else int(state[0])
+        vals = rows[value].fillna(0).astype("int64").to_numpy()
+        _check_range(total, vals)
+        incl = total + np.cumsum(vals)
+        out = rows[out_cols].copy()
+        out["prior_total"] = incl - vals
+        return out, (int(incl[-1]),)
+
+    return step
