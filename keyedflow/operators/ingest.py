@@ -46,16 +46,28 @@ def annotate_event_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """
     col = F.col(line)
     has_two = col.rlike(_EVENT_FIELDS)
-    annotated = df.withColumn(
-        "code", F.when(has_two, F.regexp_extract(col, _EVENT_FIELDS, 1))
-    ).withColumn("event_ms", F.when(has_two, strict_long(F.regexp_extract(col, _EVENT_FIELDS, 2))))
-    reason = (
+    event_ms = F.when(has_two, strict_long(F.regexp_extract(col, _EVENT_FIELDS, 2)))
+    parsed = F.struct(
+        F.when(has_two, F.regexp_extract(col, _EVENT_FIELDS, 1)).alias("code"),
+        event_ms.alias("event_ms"),
         F.when(~has_two, F.lit("missing_time"))
-        .when(F.col("event_ms").isNull(), F.lit("bad_time"))
-    )
-    return annotated.withColumn(REASON, reason).withColumn(
-        "event_time", millis_to_timestamp(F.col("event_ms"))
+        .when(event_ms.isNull(), F.lit("bad_time"))
+        .alias(REASON),
     )
+    annotated = evaluate_once(df, parsed)
+    return annotated.withColumn("event_time", millis_to_timestamp(F.col("event_ms")))
+
+
+def evaluate_once(df: DataFrame, fields) -> DataFrame:
+    """Add the fields of the struct ``fields`` as columns, computed once per row.
+
+    The optimizer substitutes a projected expression into every filter and
+    projection that uses it, so a parse referenced by a filter, a window and
+    an output column would run several times per row. Expanding the struct
+    through ``inline`` of a one-element array makes its fields generator
+    outputs, which later filters cannot be pushed beneath.
+    """
+    return df.select("*", F.inline(F.array(fields)))
 
 
 def parse_event_lines(df: DataFrame, line: str = "line") -> DataFrame:
@@ -104,15 +116,16 @@ def annotate_sales_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """
     col = F.col(value)
     three = col.rlike(_THREE_FIELDS)
-    out = df.withColumn("key", F.when(three, F.regexp_extract(col, _THREE_FIELDS, 1))).withColumn(
-        "amount", F.when(three, strict_int(F.regexp_extract(col, _THREE_FIELDS, 3)))
-    )
-    reason = (
+    amount = F.when(three, strict_int(F.regexp_extract(col, _THREE_FIELDS, 3)))
+    parsed = F.struct(
+        F.when(three, F.regexp_extract(col, _THREE_FIELDS, 1)).alias("key"),
+        amount.alias("amount"),
         F.when(col.isNull(), F.lit("null_value"))
         .when(~three, F.lit("field_count"))
-        .when(F.col("amount").isNull(), F.lit("bad_amount"))
+        .when(amount.isNull(), F.lit("bad_amount"))
+        .alias(REASON),
     )
-    return out.withColumn(REASON, reason)
+    return evaluate_once(df, parsed)
 
 
 def parse_sales_lines(df: DataFrame, value: str = "value") -> DataFrame:

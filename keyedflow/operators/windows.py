@@ -31,8 +31,13 @@ def with_window(df: DataFrame, time: str, size: str, slide: str | None = None) -
 
     Tumbling when ``slide`` is omitted (one row out per row); sliding otherwise,
     one row per window, ``size / slide`` of them. Rows with a null time get null
-    bounds and fall in no window.
+    bounds and fall in no window. On tables a tumbling window is plain integer
+    arithmetic on the time's microseconds; streams use Spark's ``window`` so a
+    watermark can be tied to it.
     """
+    if slide is None and not df.isStreaming:
+        start, end = _tumbling_bounds(F.col(time), size)
+        return df.withColumn(WINDOW_START, start).withColumn(WINDOW_END, end)
     w = F.window(time, size) if slide is None else F.window(time, size, slide)
     return (
         df.withColumn("__w", w)
@@ -42,6 +47,13 @@ def with_window(df: DataFrame, time: str, size: str, slide: str | None = None) -
     )
 
 
+def _tumbling_bounds(ts: Column, size: str):
+    size_us = duration_ms(size) * 1000
+    us = F.unix_micros(ts)
+    start = us - F.pmod(us, F.lit(size_us))
+    return F.timestamp_micros(start), F.timestamp_micros(start + F.lit(size_us))
+
+
 def grouped_by_window(df: DataFrame, keys: list[str], time: str, size: str, slide: str | None = None):
     """``groupBy(keys, window)`` with the window as Spark's struct column.
 
@@ -50,6 +62,10 @@ def grouped_by_window(df: DataFrame, keys: list[str], time: str, size: str, slid
     emitted and their state is freed. ``flatten_window`` turns the struct into
     ``window_start`` and ``window_end`` after the aggregation.
     """
+    if slide is None and not df.isStreaming:
+        start, end = _tumbling_bounds(F.col(time), size)
+        w = F.struct(start.alias("start"), end.alias("end"))
+        return df.where(F.col(time).isNotNull()).groupBy(*keys, w.alias("window"))
     w = F.window(time, size) if slide is None else F.window(time, size, slide)
     return df.groupBy(*keys, w.alias("window"))
 
