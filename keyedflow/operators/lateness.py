@@ -66,10 +66,16 @@ def drop_late_events(
 
 
 def late_drop_counts(
-    df: DataFrame, keys: list[str], order: str, time_ms: str, delay_ms: int, window_ms: int
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    time_ms: str,
+    delay_ms: int,
+    window_ms: int,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Per key: rows kept and rows dropped as late."""
-    audited = watermark_audit(df, order, time_ms, delay_ms, window_ms)
+    audited = watermark_audit(df, order, time_ms, delay_ms, window_ms, blocks)
     return audited.groupBy(*keys).agg(
         F.count_if(~F.col("window_closed")).alias("kept"),
         F.count_if(F.col("window_closed")).alias("dropped"),

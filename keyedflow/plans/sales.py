@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.operators import batches, ingest, running
+from keyedflow.operators.prefix import plan_blocks
 from keyedflow.operators import windows as win
 from keyedflow.session import configure, work_dir
 from keyedflow.sources.sinks import write_and_read
@@ -59,15 +60,25 @@ def sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 ARRIVAL = ["published_at", "partition", "offset"]
 
 
+def _time_blocks(spark: SparkSession, data_dir: str):
+    """Broker-time blocks sized from the raw records, before any parsing."""
+    raw = _sales(spark, data_dir).select(F.unix_micros("published_at").alias("us"))
+    return plan_blocks(raw, "us")
+
+
 def prior_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted sale with the total of its key's earlier accepted amounts."""
-    res = running.prior_total(accepted_sales(spark, data_dir), "key", ARRIVAL, "amount")
+    res = running.prior_total(
+        accepted_sales(spark, data_dir), "key", ARRIVAL, "amount", blocks=_time_blocks(spark, data_dir)
+    )
     return res.select("partition", "offset", "key", "amount", "prior_total")
 
 
 def sale_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted sale with its key's running total, this sale included."""
-    res = running.running_total(accepted_sales(spark, data_dir), "key", ARRIVAL, "amount")
+    res = running.running_total(
+        accepted_sales(spark, data_dir), "key", ARRIVAL, "amount", blocks=_time_blocks(spark, data_dir)
+    )
     return res.select("partition", "offset", "key", "amount", "total")
 
 
@@ -79,7 +90,8 @@ def raw_release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sales assigned to release groups of 3 per partition, written and read back."""
-    res = batches.buffered_batches(accepted_sales(spark, data_dir), "partition", "offset", FLUSH_SIZE)
+    blocks = plan_blocks(_sales(spark, data_dir).select("offset"), "offset")
+    res = batches.buffered_batches(accepted_sales(spark, data_dir), "partition", "offset", FLUSH_SIZE, blocks)
     res = res.select("partition", "offset", "key", "amount", "flush_id", "pending")
     return write_and_read(res, f"{work_dir(spark, 'sales_release')}/groups")
 

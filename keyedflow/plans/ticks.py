@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import time_text
 from keyedflow.operators import ingest, lateness
+from keyedflow.operators.prefix import Blocks, plan_blocks
 from keyedflow.operators.windows import WINDOW_END, WINDOW_START, with_window
 from keyedflow.session import configure, work_dir
 from keyedflow.sources.sinks import write_and_read
@@ -26,6 +27,11 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_lines")
 
 
+def _blocks(ticks: DataFrame) -> Blocks:
+    """Arrival-order blocks sized from the raw lines' line_no, before any parsing."""
+    return plan_blocks(ticks.select("line_no"), "line_no")
+
+
 def parsed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted tick lines: line_no, received_at, code, event_ms, event_time."""
     return ingest.parse_event_lines(_ticks(spark, data_dir))
@@ -70,8 +76,9 @@ def tick_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running maximum, watermark in force and lateness flags for each accepted tick."""
+    raw = _ticks(spark, data_dir)
     audited = lateness.watermark_audit(
-        parsed_ticks(spark, data_dir), "line_no", "event_ms", DELAY_MS, WINDOW_MS
+        ingest.parse_event_lines(raw), "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(raw)
     )
     return audited.select(
         "line_no", "code", "event_ms", "max_ms", "watermark_ms", "behind_watermark", "window_closed"
@@ -80,8 +87,9 @@ def tick_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ticks whose window was still open when they arrived, with the window."""
+    raw = _ticks(spark, data_dir)
     kept = lateness.drop_late_events(
-        parsed_ticks(spark, data_dir), "line_no", "event_ms", DELAY_MS, WINDOW_MS
+        ingest.parse_event_lines(raw), "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(raw)
     )
     return with_window(kept, "event_time", WINDOW).select(
         "line_no", "code", "event_time", WINDOW_START, WINDOW_END
@@ -90,8 +98,9 @@ def ticks_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code: ticks kept and ticks dropped as late."""
+    raw = _ticks(spark, data_dir)
     return lateness.late_drop_counts(
-        parsed_ticks(spark, data_dir), ["code"], "line_no", "event_ms", DELAY_MS, WINDOW_MS
+        ingest.parse_event_lines(raw), ["code"], "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(raw)
     )
 
 
@@ -105,7 +114,7 @@ def event_time_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "event_time_summary")
     write_and_read(ingest.event_line_rejects(ticks), f"{out}/rejects")
     kept = lateness.drop_late_events(
-        ingest.parse_event_lines(ticks), "line_no", "event_ms", DELAY_MS, WINDOW_MS
+        ingest.parse_event_lines(ticks), "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(ticks)
     )
     summary = summarise_windows(with_window(kept, "event_time", WINDOW))
     return write_and_read(summary, f"{out}/summary")
