@@ -46,21 +46,24 @@ CHECKPOINT_EVERY = "5 seconds"
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger: str | None = None):
-    writer = df.writeStream.format("parquet").option("checkpointLocation", os.path.join(checkpoint, name))
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.outputMode("append").start(path)
+    """A Parquet file sink (exactly once through its commit log), not yet started."""
+    writer = (
+        df.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", os.path.join(checkpoint, name))
+        .outputMode("append")
+    )
+    return writer.trigger(processingTime=trigger) if trigger else writer
 
 
 def _batch_sink(df: DataFrame, path: str, checkpoint: str, name: str, mode: str = "update", trigger: str | None = None):
+    """A ``foreachBatch`` sink writing each micro-batch under its batch id, not yet started."""
     writer = (
         df.writeStream.foreachBatch(BatchTableWriter(path))
         .option("checkpointLocation", os.path.join(checkpoint, name))
         .outputMode(mode)
     )
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return writer.trigger(processingTime=trigger) if trigger else writer
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, order: str, base: str, chunks: int = CHUNKS) -> Replay:
@@ -104,9 +107,9 @@ def _summary_text(df: DataFrame) -> DataFrame:
     )
 
 
-def _window_summary_run(spark: SparkSession, data_dir: str, restart_after) -> DataFrame:
+def _window_summary_run(spark: SparkSession, data_dir: str, chunks: int) -> DataFrame:
     base = work_dir(spark, "stream_summary")
-    replay = _replay(spark, data_dir, "tick_lines", "line_no", base)
+    replay = _replay(spark, data_dir, "tick_lines", "line_no", base, chunks)
     out, rejects = os.path.join(base, "summary"), os.path.join(base, "rejects")
 
     def start(streams, ckpt):
@@ -115,19 +118,27 @@ def _window_summary_run(spark: SparkSession, data_dir: str, restart_after) -> Da
             _file_sink(ingest.event_line_rejects(streams[0]), rejects, ckpt, "rejects"),
         ]
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), restart_after)
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
     schema = "code string, window_start timestamp, window_end timestamp, n long, first timestamp, last timestamp"
     return _summary_text(spark.read.schema(schema).parquet(out))
 
 
 def stream_window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-time summary per code and 3-second window, each emitted once after it closes."""
-    return _window_summary_run(spark, data_dir, ())
+    """Event-time summary per code and 3-second window, each emitted once after it closes.
+
+    The lines arrive in four chunks; the query runs once per chunk from its
+    checkpoint, so windows, watermark and offsets carry from run to run.
+    """
+    return _window_summary_run(spark, data_dir, CHUNKS)
 
 
 def restarted_window_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming summary stopped after two chunks and restarted from its checkpoint."""
-    return _window_summary_run(spark, data_dir, (1,))
+    """The streaming summary stopped and restarted from its checkpoint between arrivals.
+
+    Six chunks arrive; the query is stopped after each and started again from
+    the same checkpoint, with windows still open at every stop.
+    """
+    return _window_summary_run(spark, data_dir, 6)
 
 
 # --- Window join ---------------------------------------------------------------
@@ -169,9 +180,9 @@ _KV_OUT = (
 )
 
 
-def _keyed_run(spark, data_dir, name, restart_after=(), ttl=False) -> DataFrame:
+def _keyed_run(spark, data_dir, name, ttl=False, chunks: int = CHUNKS) -> DataFrame:
     base = work_dir(spark, name)
-    replay = _replay(spark, data_dir, "key_values", "seq", base)
+    replay = _replay(spark, data_dir, "key_values", "seq", base, chunks)
     out = os.path.join(base, "out")
 
     def start(streams, ckpt):
@@ -193,7 +204,7 @@ def _keyed_run(spark, data_dir, name, restart_after=(), ttl=False) -> DataFrame:
         )
         return _file_sink(res, out, ckpt, "q")
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), restart_after)
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
     return spark.read.schema(_KV_OUT).parquet(out)
 
 
@@ -208,8 +219,12 @@ def stream_minima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key running totals on a stream stopped twice and restarted from its checkpoint."""
-    return _keyed_run(spark, data_dir, "resumable", restart_after=(0, 2)).select(
+    """Per-key running totals on a stream stopped and restarted from its checkpoint.
+
+    Six chunks arrive; the query stops after each and resumes from the saved
+    state and source position, so no row is lost or written twice.
+    """
+    return _keyed_run(spark, data_dir, "resumable", chunks=6).select(
         "seq", "key_id", "value", "total"
     )
 
@@ -246,7 +261,7 @@ def stream_count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(out)
 
 
-def _latest_run(spark, data_dir, name, table, order, build, keys) -> DataFrame:
+def _latest_run(spark, data_dir, name, table, order, build, keys, live: bool = False) -> DataFrame:
     base = work_dir(spark, name)
     replay = _replay(spark, data_dir, table, order, base)
     out = os.path.join(base, "out")
@@ -255,6 +270,7 @@ def _latest_run(spark, data_dir, name, table, order, build, keys) -> DataFrame:
         replay,
         lambda s, c: _batch_sink(build(s[0]), out, c, "q"),
         os.path.join(base, "ckpt"),
+        live=live,
     )
     return latest_per_key(read_batches(spark, out), keys)
 
@@ -326,7 +342,9 @@ def live_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
             ["word"],
         )
 
-    res = _latest_run(spark, data_dir, "live_windows", "word_scores", "seq", build, ["word", "window_start"])
+    res = _latest_run(
+        spark, data_dir, "live_windows", "word_scores", "seq", build, ["word", "window_start"], live=True
+    )
     return res.select("word", "window_start", "window_end", "total", "n")
 
 
@@ -346,7 +364,7 @@ def live_early_firings(spark: SparkSession, data_dir: str) -> DataFrame:
         fired = sums.withColumn("fire_time", F.current_timestamp())
         return _batch_sink(fired, out, ckpt, "q", trigger=CHECKPOINT_EVERY)
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"), live=True)
     return read_batches(spark, out).select("word", "window_start", "window_end", "fire_time", "total", "batch_id")
 
 
@@ -362,8 +380,9 @@ def checkpointed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records are ordered by broker time, partition and offset; bad records go to
     a quarantine sink. The query checkpoints state and offsets at every
-    micro-batch (one every 5 seconds) and is stopped and restarted once; the
-    file sink's commit log makes the output exactly once.
+    micro-batch (with a 5-second trigger when it runs continuously) and here is
+    stopped and restarted from its checkpoint at every arrival; the file sink's
+    commit log makes the output exactly once.
     """
     base = work_dir(spark, "sales_totals")
     replay = _sales_replay(spark, data_dir, base)
@@ -388,7 +407,7 @@ def checkpointed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             _file_sink(ingest.sales_line_rejects(streams[0]), rejects, ckpt, "rejects", CHECKPOINT_EVERY),
         ]
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), restart_after=(1,))
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
     return spark.read.schema(schema).parquet(out).select(
         "partition", "offset", "key", "amount", F.col("total").cast("long")
     )
@@ -439,13 +458,11 @@ def merged_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         last["batch"] = max(last["batch"], batch_id)
 
     def start(streams, ckpt):
-        return (
-            streams[0].writeStream.foreachBatch(merge)
-            .option("checkpointLocation", os.path.join(ckpt, "merge"))
-            .start()
+        return streams[0].writeStream.foreachBatch(merge).option(
+            "checkpointLocation", os.path.join(ckpt, "merge")
         )
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), restart_after=(1,))
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
     return spark.read.schema(schema).parquet(os.path.join(table, f"v={last['batch']}"))
 
 
@@ -453,8 +470,8 @@ def restarted_release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sales released in groups of 3 per partition on a restarted stream.
 
     Pending records live in checkpointed state and complete their group after
-    the restart; the result is every released record plus the records still
-    pending at the end.
+    each restart (the query stops after every arrival); the result is every
+    released record plus the records still pending at the end.
     """
     base = work_dir(spark, "release")
     replay = _sales_replay(spark, data_dir, base)
@@ -465,7 +482,7 @@ def restarted_release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         res = stateful.stream_release_groups(sales, "partition", "offset", FLUSH_SIZE, ["key", "amount"])
         return _file_sink(res, out, ckpt, "q")
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), restart_after=(1,))
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
     emitted = spark.read.schema(
         "partition int, offset long, key string, amount int, flush_id long, pending boolean, version long"
     ).parquet(out)
@@ -487,7 +504,7 @@ def stream_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         res = stateful.stream_assign_ids(streams[0], "partition", "offset", shards)
         return _file_sink(res, out, ckpt, "q")
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), restart_after=(1,))
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
     return spark.read.schema("partition int, offset long, id long").parquet(out)
 
 
@@ -530,10 +547,8 @@ def live_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def start(streams, ckpt):
-        return (
-            streams[0].writeStream.foreachBatch(report)
-            .option("checkpointLocation", os.path.join(ckpt, "audit"))
-            .start()
+        return streams[0].writeStream.foreachBatch(report).option(
+            "checkpointLocation", os.path.join(ckpt, "audit")
         )
 
     run_replay(spark, replay, start, os.path.join(base, "ckpt"))

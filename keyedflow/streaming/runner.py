@@ -1,81 +1,86 @@
-"""Run streaming queries over replayed tables, with stops and restarts.
+"""Run streaming queries over replayed tables, restarting from the checkpoint.
 
 The queries are described by a function that turns the landing streams into
-started ``StreamingQuery`` objects, given a checkpoint folder. The runner
-delivers the replays' chunks one by one (chunk ``i`` of every replay together)
-and lets the queries process each before the next lands; after the chunk
-indexes in ``restart_after`` it stops the queries and starts new ones from the
-same checkpoints, as an operator restart would. Offsets, state and each file
-sink's commit log carry over through the checkpoint.
+configured, not yet started, ``DataStreamWriter`` objects (sink, output mode and
+a checkpoint folder under the one given). For each chunk the runner first lets
+the chunk land completely, then starts the queries with an ``availableNow``
+trigger: they process everything that has arrived and stop. The next chunk
+starts them again from the same checkpoint, so every chunk after the first is
+a restart: offsets, state, watermark and each file sink's commit log carry
+over, and no micro-batch can see half of a chunk that is still being written.
+
+``live=True`` instead keeps the queries running with their own trigger while
+chunks arrive, for jobs whose output depends on the wall clock.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyedflow.sources.replay import Replay
 
-StartQueries = Callable[[list[DataFrame], str], "StreamingQuery | list[StreamingQuery]"]
+BuildWriters = Callable[[list[DataFrame], str], "DataStreamWriter | list[DataStreamWriter]"]
+
 
+def _as_list(items) -> list:
+    return list(items) if isinstance(items, (list, tuple)) else [items]
 
-def _as_list(started) -> list[StreamingQuery]:
-    return list(started) if isinstance(started, (list, tuple)) else [started]
+
+def _finish(queries: list[StreamingQuery], progress: list[dict]) -> None:
+    for q in queries:
+        progress.extend(q.recentProgress)
+        q.stop()
+        if q.exception() is not None:
+            raise q.exception()
 
 
 def run_replay(
     spark: SparkSession,
     replays: Replay | Sequence[Replay],
-    start: StartQueries,
+    build: BuildWriters,
     checkpoint: str,
-    restart_after: Iterable[int] = (),
+    live: bool = False,
 ) -> list[dict]:
-    """Deliver every chunk, keep the queries up to date, and stop them at the end.
+    """Deliver every chunk and bring the queries up to date after each one.
 
-    ``start(streams, checkpoint)`` receives one landing stream per replay and
-    returns the started query or queries (each with its own checkpoint folder
-    under ``checkpoint``). Returns the progress reports of all runs.
+    ``build(streams, checkpoint)`` receives one landing stream per replay.
+    Returns the progress reports of all runs, oldest first.
     """
     replays = [replays] if isinstance(replays, Replay) else list(replays)
     chunks = max(r.chunks for r in replays)
-    restart_after = set(restart_after)
     progress: list[dict] = []
-    queries: list[StreamingQuery] = []
-
-    def launch() -> list[StreamingQuery]:
-        return _as_list(start([r.stream(spark) for r in replays], checkpoint))
-
-    def drain() -> None:
-        for q in queries:
-            q.processAllAvailable()
-
-    def halt() -> None:
-        for q in queries:
-            progress.extend(q.recentProgress)
-            q.stop()
-            if q.exception() is not None:
-                raise q.exception()
-
-    try:
-        for index in range(chunks):
-            for r in replays:
-                if index < r.chunks:
-                    r.deliver(index)
-            if not queries:
-                queries = launch()
-            drain()
-            if index in restart_after:
-                halt()
-                queries = []
-        if not queries:
-            queries = launch()
-        # One more pass lets a moved watermark close windows and fire timeouts.
-        drain()
-        halt()
-        queries = []
-    finally:
-        for q in queries:
-            q.stop()
+
+    def deliver(index: int) -> None:
+        for r in replays:
+            if index < r.chunks:
+                r.deliver(index)
+
+    def writers() -> list[DataStreamWriter]:
+        return _as_list(build([r.stream(spark) for r in replays], checkpoint))
+
+    if live:
+        deliver(0)
+        queries = [w.start() for w in writers()]
+        try:
+            for q in queries:
+                q.processAllAvailable()
+            for index in range(1, chunks):
+                deliver(index)
+                for q in queries:
+                    q.processAllAvailable()
+        finally:
+            _finish(queries, progress)
+        return progress
+
+    for index in range(chunks):
+        deliver(index)
+        queries = [w.trigger(availableNow=True).start() for w in writers()]
+        try:
+            for q in queries:
+                q.awaitTermination()
+        finally:
+            _finish(queries, progress)
     return progress

@@ -28,9 +28,13 @@ def test_user_step_prior_totals_match_table_form(spark, sf_small):
             accepted, ["key"], ["published_at", "partition", "offset"],
             prior_total_step("amount", cols), schema, "total long",
         )
-        return res.writeStream.format("parquet").option("checkpointLocation", os.path.join(ckpt, "q")).start(out)
+        return (
+            res.writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", os.path.join(ckpt, "q"))
+        )
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), restart_after=(0,))
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
     got = spark.read.schema(schema).parquet(out).toPandas()
     expected = sales.prior_sale_totals(spark, sf_small).toPandas()
     assert rows_of(got) == rows_of(expected[got.columns])
