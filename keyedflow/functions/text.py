@@ -44,11 +44,6 @@ def counted_fields(text: Column, delimiter: str) -> Column:
     return F.size(split_dropping_trailing(text, delimiter))
 
 
-def field(fields: Column, index: int) -> Column:
-    """The field at a 0-based position, or null when the line is too short."""
-    return F.get(fields, index)
-
-
 def strict_long(text: Column) -> Column:
     """ASCII digits as a bigint; null for anything else or beyond 2^63 - 1."""
     return F.when(text.rlike(DIGITS), _try_cast(text, "bigint"))

@@ -1,4 +1,4 @@
-"""Window bucket expressions.
+"""Window sizes.
 
 All windows are half-open ``[start, start + size)`` with ``start`` a multiple of
 the slide since 1970-01-01 UTC, which is what Spark's ``window`` function
@@ -7,37 +7,16 @@ computes. Sizes are duration strings such as ``"3 seconds"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def tumbling(ts: Column, size: str) -> Column:
-    """The window struct ``<start, end>`` a timestamp falls in."""
-    return F.window(ts, size)
-
-
-def sliding(ts: Column, size: str, slide: str) -> Column:
-    """Every window of ``size`` starting each ``slide`` that holds the timestamp.
-
-    Spark expands each row into ``size / slide`` rows; ``slide`` must not exceed ``size``.
-    """
-    return F.window(ts, size, slide)
+_UNIT_MS = {
+    "millisecond": 1,
+    "second": 1000,
+    "minute": 60_000,
+    "hour": 3_600_000,
+    "day": 86_400_000,
+}
 
 
 def duration_ms(duration: str) -> int:
     """Milliseconds in a simple duration string such as '10 seconds' or '1 day'."""
     amount, unit = duration.split()
-    unit = unit.lower().rstrip("s")
-    factor = {
-        "millisecond": 1,
-        "second": 1000,
-        "minute": 60_000,
-        "hour": 3_600_000,
-        "day": 86_400_000,
-    }[unit]
-    return int(amount) * factor
-
-
-def epoch_ms(ts: Column) -> Column:
-    """A timestamp as epoch milliseconds, truncated."""
-    return F.unix_millis(ts)
+    return int(amount) * _UNIT_MS[unit.lower().rstrip("s")]

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.functions.text import millis_to_timestamp
 from keyedflow.operators.windows import WINDOW_END, WINDOW_START, with_window
 
 
@@ -20,10 +19,6 @@ def _keys(keys: str | list[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def event_time_from_ms(df: DataFrame, ms: str, out: str = "event_time") -> DataFrame:
-    return df.withColumn(out, millis_to_timestamp(F.col(ms)))
-
-
 def window_join(
     left: DataFrame,
     right: DataFrame,

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import millis_to_timestamp, time_text
 from keyedflow.operators import ingest
+from keyedflow.operators.lateness import with_event_time
 from keyedflow.operators import windows as win
 from keyedflow.operators.joins import window_join
+from keyedflow.plans import keyed, persons, sales, words
 from keyedflow.session import configure, work_dir
 from keyedflow.sources.replay import Replay, file_order
 from keyedflow.sources.sinks import BatchTableWriter, latest_per_key, read_batches
@@ -87,7 +89,7 @@ def replayed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_summary(stream: DataFrame) -> DataFrame:
-    parsed = ingest.parse_event_lines(stream).withWatermark("event_time", TICK_DELAY)
+    parsed = with_event_time(ingest.parse_event_lines(stream), "event_time", TICK_DELAY)
     agg = win.grouped_by_window(parsed, ["code"], "event_time", TICK_WINDOW).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("event_time").alias("first"),
@@ -188,8 +190,8 @@ def _keyed_run(spark, data_dir, name, ttl=False, chunks: int = CHUNKS) -> DataFr
     def start(streams, ckpt):
         stream = streams[0]
         if ttl:
-            stream = stream.withColumn("event_time", millis_to_timestamp(F.col("event_ms"))).withWatermark(
-                "event_time", STATE_LATENESS
+            stream = with_event_time(
+                stream.withColumn("event_time", millis_to_timestamp(F.col("event_ms"))), "event_time", STATE_LATENESS
             )
         res = stateful.stream_running(
             stream,
@@ -555,3 +557,26 @@ def live_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(audit).select(
         "batch_id", "line_no", "code", "event_ms", "watermark_ms", "behind_watermark"
     )
+
+
+# DuckDB statements of the stream jobs whose final output is exact: each equals
+# its table form, whatever the micro-batch boundaries and restarts.
+REPLAYED_VALUES_SQL = "SELECT seq, key_id, value, event_ms FROM key_values"
+STREAM_PRIOR_TOTALS_SQL = keyed.PRIOR_TOTALS_SQL
+STREAM_MINIMA_SQL = keyed.MINIMA_SQL
+RESUMED_TOTALS_SQL = keyed.TOTALS_SQL
+STREAM_EXPIRING_TOTALS_SQL = keyed.EXPIRING_TOTALS_SQL
+STREAM_COUNT_WINDOWS_SQL = words.COUNT_WINDOW_SUMS_SQL
+STREAM_LAST_PRODUCTS_SQL = words.LAST_THREE_PRODUCTS_SQL
+STREAM_SCORE_STATS_SQL = words.WORD_AGGREGATES_SQL
+STREAM_WORD_COUNTS_SQL = words.WORD_COUNTS_SQL
+STREAM_JOINED_PAIRS_SQL = persons.JOINED_PAIRS_SQL
+CHECKPOINTED_TOTALS_SQL = sales.SALE_RUNNING_TOTALS_SQL
+RESTARTED_RELEASE_GROUPS_SQL = sales.SALES_RELEASE_GROUPS_SQL
+STREAM_RECORD_IDS_SQL = sales.RECORD_IDS_SQL
+STREAM_SALES_TOTALS_SQL = f"""WITH {sales._FIELDS}
+SELECT key, CAST(sum(amount) AS BIGINT) AS total, count(*) AS n FROM ok GROUP BY key"""
+MERGED_SALES_TOTALS_SQL = f"""WITH {sales._FIELDS}
+SELECT key, CAST(sum(amount) AS BIGINT) AS total, count(*) AS n,
+  timezone('UTC', max(published_at)) AS last_published_at
+FROM ok GROUP BY key"""

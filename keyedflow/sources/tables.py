@@ -55,16 +55,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def stream_table(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Read a folder of Parquet files of one raw table as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def utc_timestamps(df: DataFrame) -> DataFrame:
     """Cast any timestamp-without-zone column to a zoned timestamp (session zone UTC)."""
     for field in df.schema.fields:

@@ -33,9 +33,6 @@ def _check_range(base: int, values: np.ndarray) -> None:
 
 
 RUNNING_STATE = "total long, least long, last_ms long, ttl_total long, seen boolean"
-RUNNING_OUTPUT = (
-    "prior_total long, total long, least long, ttl_prior long, ttl_total long"
-)
 
 
 def running_step(
