@@ -307,6 +307,7 @@ def window_apply(
     size: str,
     func: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
+    many_windows: bool = False,
 ) -> DataFrame:
     """Run ``func`` over each key's whole window contents (0..n rows out per window).
 
@@ -319,15 +320,19 @@ def window_apply(
     window that spans two batches over to the next. That avoids a Python round
     trip per window. A window is held in memory whole, so prefer
     ``window_aggregate`` when built-in aggregates can express the result.
+
+    With ``many_windows=True``, ``func`` instead receives a frame of several
+    complete windows at once (each window whole, never split between calls)
+    and returns the rows for all of them, so it can work vectorised.
     """
     keys = _keys(keys)
     group_cols = [*keys, WINDOW_START]
     windowed = with_window(df, time, size).where(F.col(WINDOW_START).isNotNull())
     ordered = windowed.repartition(*group_cols).sortWithinPartitions(*group_cols)
-    return ordered.mapInPandas(_per_window(func, group_cols), schema)
+    return ordered.mapInPandas(_per_window(func, group_cols, many_windows), schema)
 
 
-def _per_window(func: Callable[[pd.DataFrame], object], group_cols: list[str]):
+def _per_window(func: Callable[[pd.DataFrame], object], group_cols: list[str], many: bool = False):
     def run(batches):
         carry = None
         for batch in batches:
@@ -340,7 +345,10 @@ def _per_window(func: Callable[[pd.DataFrame], object], group_cols: list[str]):
             carry = batch[tail]
             done = batch[~tail]
             if not done.empty:
-                out = _collect(func(g) for _, g in done.groupby(group_cols, sort=False, dropna=False))
+                if many:
+                    out = _collect([func(done)])
+                else:
+                    out = _collect(func(g) for _, g in done.groupby(group_cols, sort=False, dropna=False))
                 if out is not None:
                     yield out
         if carry is not None and not carry.empty:

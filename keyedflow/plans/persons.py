@@ -50,19 +50,14 @@ def age_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select(WINDOW_START, WINDOW_END, "sex", "pairs", "avg_age")
 
 
-def _first_last(pdf: pd.DataFrame) -> list[tuple]:
-    """Row count and first and last event time of one name's window."""
-    ms = pdf["event_ms"]
-    return [
-        (
-            pdf["name"].iat[0],
-            len(pdf),
-            int(ms.min()),
-            int(ms.max()),
-            pdf[WINDOW_START].iat[0],
-            pdf[WINDOW_END].iat[0],
-        )
-    ]
+def _first_last(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Row count and first and last event time of each name's window in ``pdf``."""
+    out = (
+        pdf.groupby(["name", WINDOW_START, WINDOW_END], sort=False, dropna=False)["event_ms"]
+        .agg(n="size", first_ms="min", last_ms="max")
+        .reset_index()
+    )
+    return out[["name", "n", "first_ms", "last_ms", WINDOW_START, WINDOW_END]]
 
 
 def name_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +70,7 @@ def name_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
         WINDOW,
         _first_last,
         "name string, n long, first_ms long, last_ms long, window_start timestamp, window_end timestamp",
+        many_windows=True,
     )
 
 
