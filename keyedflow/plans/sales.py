@@ -47,6 +47,15 @@ def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.sales_line_rejects(_sales(spark, data_dir)).select("partition", "offset", "value", "reason")
 
 
+def sales_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined sales records per partition and reason, to watch feed quality."""
+    return (
+        sales_rejects(spark, data_dir)
+        .groupBy("partition", "reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and count of accepted amounts per key and 10-second broker-time window."""
     sales = accepted_sales(spark, data_dir)
@@ -171,3 +180,9 @@ RECORD_IDS_SQL = """WITH r AS (
     row_number() OVER (PARTITION BY partition ORDER BY "offset") AS n
   FROM sales_log)
 SELECT partition, "offset", i + n * (SELECT count(DISTINCT partition) FROM sales_log) AS id FROM r"""
+
+SALES_REJECT_COUNTS_SQL = f"""WITH {_FIELDS}
+SELECT partition,
+  CASE WHEN value IS NULL THEN 'null_value' WHEN nf <> 3 THEN 'field_count' ELSE 'bad_amount' END AS reason,
+  count(*) AS n
+FROM p WHERE amount IS NULL GROUP BY 1, 2"""

@@ -42,6 +42,18 @@ def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.event_line_rejects(_ticks(spark, data_dir))
 
 
+def tick_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined tick lines per reason, with the share of all lines, to watch feed quality."""
+    ticks = _ticks(spark, data_dir)
+    total = ticks.count()
+    return (
+        ingest.event_line_rejects(ticks)
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("share", F.col("n") / F.lit(total))
+    )
+
+
 def tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted tick with its 3-second event-time window."""
     return with_window(parsed_ticks(spark, data_dir), "event_time", WINDOW).select(
@@ -186,3 +198,8 @@ FROM audit GROUP BY code"""
 
 EVENT_TIME_SUMMARY_SQL = f"""WITH {_TICK_FIELDS}
 {_SUMMARY} FROM audit WHERE NOT (ws_ms + 3000 - 1 <= watermark_ms) GROUP BY code, ws_ms"""
+
+TICK_REJECT_COUNTS_SQL = f"""WITH {_TICK_FIELDS}
+SELECT CASE WHEN nf < 2 THEN 'missing_time' ELSE 'bad_time' END AS reason, count(*) AS n,
+  count(*) / (SELECT count(*) FROM tick_lines) AS share
+FROM p WHERE NOT (nf >= 2 AND event_ms IS NOT NULL) GROUP BY 1"""

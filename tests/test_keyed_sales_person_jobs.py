@@ -25,6 +25,7 @@ CASES = [
     (sales.three_field_records, sales.THREE_FIELD_RECORDS_SQL),
     (sales.accepted_sales, sales.ACCEPTED_SALES_SQL),
     (sales.sales_rejects, sales.SALES_REJECTS_SQL),
+    (sales.sales_reject_counts, sales.SALES_REJECT_COUNTS_SQL),
     (sales.sales_windows, sales.SALES_WINDOWS_SQL),
     (sales.prior_sale_totals, sales.PRIOR_SALE_TOTALS_SQL),
     (sales.sale_running_totals, sales.SALE_RUNNING_TOTALS_SQL),

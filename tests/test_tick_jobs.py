@@ -10,6 +10,7 @@ from oracle_check import assert_matches
 CASES = [
     (ticks.parsed_ticks, ticks.PARSED_TICKS_SQL),
     (ticks.tick_rejects, ticks.TICK_REJECTS_SQL),
+    (ticks.tick_reject_counts, ticks.TICK_REJECT_COUNTS_SQL),
     (ticks.tick_windows, ticks.TICK_WINDOWS_SQL),
     (ticks.tick_window_summary, ticks.TICK_WINDOW_SUMMARY_SQL),
     (ticks.tick_watermark_audit, ticks.TICK_WATERMARK_AUDIT_SQL),
