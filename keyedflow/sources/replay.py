@@ -6,7 +6,7 @@ that folder one arrival-order chunk at a time, and the runner in
 next lands. So every micro-batch holds later arrivals than the one before, as
 on a real feed, and the query can be stopped and restarted from its checkpoint
 between any two chunks. Each chunk is a parallel Spark write filtered on the
-order column (pushed down to the Parquet scan), never a pass through the driver.
+order column (pushed down to the Parquet scan), never a pass through Spark's driver.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ def _rows(df, cols):
     return [tuple(r[c] for c in cols) for r in df.orderBy("seq").collect()]
 
 
-def test_running_min_reference_pairs(spark):
+def test_running_min_small_pairs(spark):
     df = spark.createDataFrame(
         [(0, 3, -2), (1, 3, 4), (2, 5, 2)], "seq long, key int, value long"
     )
@@ -32,7 +32,7 @@ def test_running_min_reference_pairs(spark):
     assert _rows(zero_seed, ["key", "value", "least"]) == [(3, -2, -2), (3, 4, -2), (5, 2, 0)]
 
 
-def test_prior_total_reference_pairs(spark):
+def test_prior_total_small_pairs(spark):
     df = spark.createDataFrame(
         list(enumerate([(2, 21), (2, 1), (5, 4), (2, 7), (2, -10), (2, 0)])), "seq long, kv struct<key:int,value:long>"
     ).select("seq", "kv.key", "kv.value")
@@ -52,7 +52,7 @@ def test_expiring_total_gap_of_exactly_ttl_expires(spark):
 
 
 def _brute(rows, ttl):
-    """Row-at-a-time reference: state per key = (total, min, last_ms)."""
+    """Row-at-a-time brute force: state per key = (total, min, last_ms)."""
     state = {}
     out = {}
     for seq, key, value, ms in sorted(rows):
