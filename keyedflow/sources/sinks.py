@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
@@ -52,9 +52,15 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode output: the row of each key from its latest micro-batch."""
+    """For update-mode output: the row of each key from its latest micro-batch.
+
+    ``row_number() == 1`` by descending batch id is planned as a window group
+    limit, so each partition keeps one row per key before the shuffle.
+    """
     values = [c for c in batches.columns if c not in keys and c != BATCH_COLUMN]
-    latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN)).alias("__row")
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+    return (
+        batches.withColumn("__rn", F.row_number().over(w))
+        .where(F.col("__rn") == 1)
+        .select(*keys, *values)
     )
-    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
