@@ -262,7 +262,7 @@ def release_step(order: str, n: int, carried: list[str], shard_col: str):
             seen, version, pending = state.get[0], state.get[1], state.get[2]
         else:
             seen, version, pending = 0, 0, []
-        held = pd.DataFrame([dict(r.asDict() if hasattr(r, "asDict") else r) for r in pending], columns=cols)
+        held = pd.DataFrame([tuple(r) for r in pending], columns=cols)
         rows = pd.concat([held, pdf[cols]], ignore_index=True).sort_values(order, kind="stable")
         rows = rows.reset_index(drop=True)
         first_number = seen - len(held)
