@@ -27,7 +27,7 @@ from keyedflow.operators.joins import window_join
 from keyedflow.plans import keyed, persons, sales, words
 from keyedflow.session import configure, work_dir
 from keyedflow.sources.replay import Replay, file_order
-from keyedflow.sources.sinks import BatchTableWriter, latest_per_key, read_batches
+from keyedflow.sources.sinks import BatchTableWriter, latest_per_key, read_batches, replace_own
 from keyedflow.sources.tables import SCHEMAS, read_table
 from keyedflow.streaming import stateful
 from keyedflow.streaming.runner import run_replay
@@ -456,7 +456,7 @@ def merged_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n").cast("long").alias("n"),
             F.max("last_published_at").alias("last_published_at"),
         )
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id}"))
+        replace_own(merged.write, os.path.join(table, f"v={batch_id}"))
         last["batch"] = max(last["batch"], batch_id)
 
     def start(streams, ckpt):
@@ -541,11 +541,13 @@ def live_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "event_ms",
             F.lit(watermark).cast("long").alias("watermark_ms"),
         ).withColumn("behind_watermark", F.col("event_ms") < F.col("watermark_ms"))
-        flagged.write.mode("overwrite").parquet(os.path.join(audit, f"batch_id={batch_id}"))
+        replace_own(flagged.write, os.path.join(audit, f"batch_id={batch_id}"))
         batch_max = parsed.agg(F.max("event_ms")).first()[0]
-        new_max = max(v for v in (prev_max, batch_max, None) if v is not None) if (prev_max or batch_max) is not None else None
-        session.createDataFrame([(new_max,)], "max_ms long").write.mode("overwrite").parquet(
-            os.path.join(maxima, f"batch_id={batch_id}")
+        seen = [v for v in (prev_max, batch_max) if v is not None]
+        new_max = max(seen) if seen else None
+        replace_own(
+            session.createDataFrame([(new_max,)], "max_ms long").write,
+            os.path.join(maxima, f"batch_id={batch_id}"),
         )
 
     def start(streams, ckpt):

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyedflow.sources.sinks import replace_own
+
 LINE_SCHEMA = "text string"
 
 
@@ -24,5 +26,4 @@ def stream_lines(spark: SparkSession, path: str, column: str = "text") -> DataFr
 
 def write_lines(df: DataFrame, column: str, path: str) -> str:
     """Write one column as UTF-8 text files, a line feed after each value."""
-    df.select(column).write.mode("overwrite").option("lineSep", "\n").text(path)
-    return path
+    return replace_own(df.select(column).write.option("lineSep", "\n"), path, "text")

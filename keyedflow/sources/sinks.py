@@ -1,27 +1,45 @@
 """Result sinks that survive reruns and replays.
 
 A rerun of a batch job, or a micro-batch Spark replays after a failure, must
-not duplicate rows. ``write_results`` overwrites its folder; ``BatchTableWriter``
-writes each micro-batch to a folder named by its batch id with overwrite, so a
-replayed batch replaces its own earlier attempt.
+not duplicate rows. ``write_results`` replaces its folder; ``BatchTableWriter``
+writes each micro-batch to a folder named by its batch id, so a replayed batch
+replaces its own earlier attempt.
+
+A folder is only ever replaced if this process wrote it earlier in the same
+run; a folder that already exists otherwise is left alone and the write fails,
+so a job never deletes data it did not produce.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 
+# Folders written by this process; only these may be replaced.
+_WRITTEN: set[str] = set()
 
-def write_results(df: DataFrame, path: str) -> str:
-    """Write ``df`` to a Parquet folder, replacing what a previous run left there."""
-    df.write.mode("overwrite").parquet(path)
+
+def replace_own(writer: DataFrameWriter, path: str, fmt: str = "parquet") -> str:
+    """Save through ``writer`` to ``path``, replacing it only if this process wrote it.
+
+    The first write to a path uses ``errorifexists``; later writes of the same
+    run (a rerun, a replayed micro-batch) replace it.
+    """
+    key = path.rstrip("/")
+    writer.mode("overwrite" if key in _WRITTEN else "errorifexists").format(fmt).save(path)
+    _WRITTEN.add(key)
     return path
 
 
+def write_results(df: DataFrame, path: str) -> str:
+    """Write ``df`` to a Parquet folder; writing it again in the same run replaces it."""
+    return replace_own(df.write, path)
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the written table, cutting the lineage at the folder."""
     write_results(df, path)
@@ -40,7 +58,7 @@ class BatchTableWriter:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+        replace_own(batch.write, os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
