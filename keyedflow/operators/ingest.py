@@ -45,8 +45,11 @@ def annotate_event_lines(df: DataFrame, line: str = "line") -> DataFrame:
     after the second field, however long the line is.
     """
     col = F.col(line)
-    has_two = col.rlike(_EVENT_FIELDS)
-    event_ms = F.when(has_two, strict_long(F.regexp_extract(col, _EVENT_FIELDS, 2)))
+    # Field 1 is never empty when the line has two fields, and the extract
+    # gives '' when it has not, so one extract answers both questions.
+    second = F.regexp_extract(col, _EVENT_FIELDS, 2)
+    has_two = col.isNotNull() & (second != F.lit(""))
+    event_ms = F.when(has_two, strict_long(second))
     parsed = F.struct(
         F.when(has_two, F.regexp_extract(col, _EVENT_FIELDS, 1)).alias("code"),
         event_ms.alias("event_ms"),
