@@ -3,8 +3,11 @@
 Each job replays its input table into a landing folder in several chunks (so
 the query sees several micro-batches, in arrival order), runs a Structured
 Streaming query over it with a durable checkpoint, and returns what the sink
-holds as a table. Jobs named for restarts stop the query after a chunk and
-start it again from the same checkpoint while more input arrives.
+holds as a table. After each chunk lands the query runs to completion with an
+``availableNow`` trigger and stops; the next chunk starts it again from the
+same checkpoint, so every job also survives a stop and restart between
+arrivals. The jobs named for restarts cut the input into more chunks.
+The two wall-clock jobs instead keep one query running with its own trigger.
 
 Settings follow the batch jobs: 3-second event-time windows with a 10-second
 watermark for ticks and persons, 10-second arrival windows for scored words,
