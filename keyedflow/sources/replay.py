@@ -23,15 +23,22 @@ class Replay:
     """``source`` delivered into ``landing`` in ``chunks`` ranges of ``order``.
 
     ``order`` must be an integer or timestamp column giving arrival order.
-    Chunk boundaries are equal ranges of it between its minimum and maximum.
+    Chunk boundaries are equal ranges of it between its minimum and maximum,
+    or the given ``bounds`` (microseconds for a timestamp order).
     """
 
     source: DataFrame
     order: str
     landing: str
     chunks: int = 4
+    bounds: list[tuple[int, int]] | None = None
 
     def __post_init__(self) -> None:
+        if self.bounds is not None:
+            # Explicit half-open [low, high) ranges of the order column, in arrival order.
+            self._bounds = list(self.bounds)
+            self.chunks = len(self._bounds)
+            return
         if self.chunks < 1:
             raise ValueError("a replay needs at least one chunk")
         key = self._key()
