@@ -119,15 +119,28 @@ def tick_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event-time summary job: ingest, quarantine, drop late rows, summarise, write.
 
-    Unparseable lines are written to ``rejects``; the summary of the rows whose
-    window was still open is written to ``summary`` and returned as read back.
+    The lines are parsed once and written as a work table (the raw text kept
+    only for rejected lines), which cuts the lineage: the quarantine is
+    ``rejects``, and the summary of the rows whose window was still open is
+    written to ``summary`` and returned as read back, both from that table.
     """
     ticks = _ticks(spark, data_dir)
     out = work_dir(spark, "event_time_summary")
-    write_and_read(ingest.event_line_rejects(ticks), f"{out}/rejects")
-    kept = lateness.drop_late_events(
-        ingest.parse_event_lines(ticks), "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(ticks)
+    annotated = ingest.annotate_event_lines(ticks).select(
+        "line_no",
+        "code",
+        "event_ms",
+        "event_time",
+        ingest.REASON,
+        F.when(F.col(ingest.REASON).isNotNull(), F.col("line")).alias("line"),
+    )
+    parsed = write_and_read(annotated, f"{out}/parsed")
+    write_and_read(
+        parsed.where(F.col(ingest.REASON).isNotNull()).select("line_no", "line", ingest.REASON),
+        f"{out}/rejects",
     )
+    accepted = parsed.where(F.col(ingest.REASON).isNull()).select("line_no", "code", "event_ms", "event_time")
+    kept = lateness.drop_late_events(accepted, "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(accepted))
     summary = summarise_windows(with_window(kept, "event_time", WINDOW))
     return write_and_read(summary, f"{out}/summary")
 
