@@ -37,6 +37,17 @@ def parsed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.parse_event_lines(_ticks(spark, data_dir))
 
 
+def accepted_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Accepted ticks (line_no, code, event_ms, event_time) written once as a work table.
+
+    The running watermark reads its input twice (rows and per-block maxima);
+    reading a compact written table twice is cheaper than parsing the raw text
+    twice, and it cuts the lineage.
+    """
+    parsed = ingest.parse_event_lines(_ticks(spark, data_dir)).select("line_no", "code", "event_ms", "event_time")
+    return write_and_read(parsed, f"{work_dir(spark, name)}/accepted")
+
+
 def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick lines that do not parse: line_no, line, reason."""
     return ingest.event_line_rejects(_ticks(spark, data_dir))
@@ -88,10 +99,8 @@ def tick_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running maximum, watermark in force and lateness flags for each accepted tick."""
-    raw = _ticks(spark, data_dir)
-    audited = lateness.watermark_audit(
-        ingest.parse_event_lines(raw), "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(raw)
-    )
+    accepted = accepted_table(spark, data_dir, "watermark_audit")
+    audited = lateness.watermark_audit(accepted, "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(accepted))
     return audited.select(
         "line_no", "code", "event_ms", "max_ms", "watermark_ms", "behind_watermark", "window_closed"
     )
@@ -99,10 +108,8 @@ def tick_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ticks whose window was still open when they arrived, with the window."""
-    raw = _ticks(spark, data_dir)
-    kept = lateness.drop_late_events(
-        ingest.parse_event_lines(raw), "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(raw)
-    )
+    accepted = accepted_table(spark, data_dir, "ticks_on_time")
+    kept = lateness.drop_late_events(accepted, "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(accepted))
     return with_window(kept, "event_time", WINDOW).select(
         "line_no", "code", "event_time", WINDOW_START, WINDOW_END
     )
@@ -110,9 +117,9 @@ def ticks_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code: ticks kept and ticks dropped as late."""
-    raw = _ticks(spark, data_dir)
+    accepted = accepted_table(spark, data_dir, "late_counts")
     return lateness.late_drop_counts(
-        ingest.parse_event_lines(raw), ["code"], "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(raw)
+        accepted, ["code"], "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(accepted)
     )
 
 
