@@ -101,8 +101,9 @@ def with_next(docs: DataFrame, order: str, columns: dict[str, Column], out: str)
     # One row per range, MAX_RANGES at most.
     hosts = F.broadcast(spark.createDataFrame(hosts, f"{order} long, host int"))
     guests = docs.join(hosts, order).withColumn("range", F.col("host")).withColumn("guest", F.lit(True)).select(*placed.columns)
-    by_order = Window.partitionBy("range").orderBy("guest", order, *docs.columns)
-    following = F.lead(F.struct(*columns)).over(by_order)
+    by_order = Window.partitionBy("range").orderBy("guest", order, *(c for c in docs.columns if c != order))
+    # Column by column: a struct of them would be shuffled beside the columns themselves.
+    following = F.struct(*(F.lead(name).over(by_order).alias(name) for name in columns))
     return placed.unionByName(guests).withColumns(columns).withColumn(out, following).where(~F.col("guest")).drop("range", "guest")
 
 
