@@ -28,40 +28,45 @@ def document_size(text: str | Column = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
+def _cheapest_path(left: np.ndarray, need: np.ndarray, flow: np.ndarray, cost: np.ndarray) -> list[tuple[int, int, int]]:
+    """Steps (supplier, receiver, +1 to send or -1 to take back) to a receiver in need."""
+    supplier_price = np.where(left > 0, 0.0, np.inf)
+    receiver_price = np.full(len(need), np.inf)
+    taken_from: list[int | None] = [None] * len(left)
+    sent_by = [0] * len(need)
+    changed = True
+    while changed:
+        changed = False
+        for s, r in np.ndindex(cost.shape):
+            if supplier_price[s] + cost[s, r] < receiver_price[r] - 1e-9:
+                receiver_price[r], sent_by[r], changed = supplier_price[s] + cost[s, r], s, True
+            if flow[s, r] and receiver_price[r] - cost[s, r] < supplier_price[s] - 1e-9:
+                supplier_price[s], taken_from[s], changed = receiver_price[r] - cost[s, r], r, True
+    receiver: int | None = int(np.where(need > 0, receiver_price, np.inf).argmin())
+    path = []
+    while receiver is not None:
+        supplier = sent_by[receiver]
+        path.append((supplier, receiver, 1))
+        receiver = taken_from[supplier]
+        if receiver is not None:
+            path.append((supplier, receiver, -1))
+    return path
+
+
 def minimum_cost_flow(supply: list[int], demand: list[int], cost: np.ndarray) -> np.ndarray:
     """Amounts from each supplier to each receiver that meet equal totals at the least cost.
 
-    Sends along the cheapest remaining path, found by relaxing all arcs, until nothing is left.
+    Fills the cheapest remaining path, again and again, until nothing is left.
     """
     left, need = np.array(supply, np.int64), np.array(demand, np.int64)
     flow = np.zeros((len(left), len(need)), np.int64)
     while left.any():
-        near = np.where(left > 0, 0.0, np.inf)
-        came_from, reach = np.full(len(left), -1), np.full(len(need), np.inf)
-        while True:
-            through = near[:, None] + cost
-            giver = through.argmin(0)
-            reach = through.min(0)
-            # A receiver can hand back what a supplier sent it, at the price paid.
-            back = np.where(flow > 0, reach[None, :] - cost, np.inf)
-            better = back.min(1) < near - 1e-9
-            if not better.any():
-                break
-            near = np.where(better, back.min(1), near)
-            came_from = np.where(better, back.argmin(1), came_from)
-        end = int(np.where(need > 0, reach, np.inf).argmin())
-        path, receiver = [], end
-        while True:
-            supplier = int(giver[receiver])
-            path.append((supplier, receiver, 1))
-            if left[supplier] > 0 and near[supplier] == 0:
-                break
-            receiver = int(came_from[supplier])
-            path.append((supplier, receiver, -1))
-        amount = min(left[supplier], need[end], *(flow[s, r] for s, r, sign in path if sign < 0))
+        path = _cheapest_path(left, need, flow, cost)
+        giver, end = path[-1][0], path[0][1]
+        amount = min(left[giver], need[end], *(flow[s, r] for s, r, sign in path if sign < 0))
         for s, r, sign in path:
             flow[s, r] += sign * amount
-        left[supplier] -= amount
+        left[giver] -= amount
         need[end] -= amount
     return flow
 
