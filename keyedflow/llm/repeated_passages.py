@@ -85,6 +85,17 @@ def _batches(batches, size: int = BATCH_BYTES):
         yield from (rows for _, rows in batch.groupby(group))
 
 
+def _planes(places: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, all lowest bytes first: small numbers then compress to little."""
+    return places.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(*planes: bytes) -> np.ndarray:
+    """The numbers of one or more results of ``_planes``."""
+    parts = [np.frombuffer(p, np.uint8).reshape(8, -1).T.tobytes() for p in planes]
+    return np.frombuffer(b"".join(parts), "<i8")
+
+
 def _pack(slots: int, keys: list[bytes], owner, place, hashes=None, checks=None):
     """Rows of packed entries, one per comparing task; without hashes they are settled already."""
     if hashes is None:
@@ -101,19 +112,21 @@ def _pack(slots: int, keys: list[bytes], owner, place, hashes=None, checks=None)
         held = b"".join(keys[i] for i in (names[:-1] if nobody else names))
         mine = part if len(hashes) else part[:0]
         yield (int(slot[part[0]]), hashes[mine].tobytes(), checks[mine].astype(np.uint32).tobytes(),
-               own.tobytes(), place[part].astype(np.uint64).tobytes(), held)
+               own.tobytes(), _planes(place[part]), held)
 
 
 def _entries(slots: int, keys: list[bytes], owner, place, hashes, checks):
     """Pack entries for comparison; those that repeat here are settled and sent on as one."""
     order = np.lexsort((checks, hashes))
     h, c = hashes[order], checks[order]
-    new = np.append(True, (h[1:] != h[:-1]) | (c[1:] != c[:-1]))[: len(h)]
-    count = np.diff(np.append(np.flatnonzero(new), len(h)))
-    repeats = np.repeat(count > 1, count)
-    yield from _pack(slots, keys, owner[order][repeats], place[order][repeats])
-    sent = order[new]
-    owner = np.where(count > 1, _NOBODY, owner[sent])
+    first = np.flatnonzero(np.append(True, (h[1:] != h[:-1]) | (c[1:] != c[:-1]))[: len(h)])
+    count = np.empty(len(h), np.int64)
+    count[order] = np.repeat(np.diff(np.append(first, len(h))), np.diff(np.append(first, len(h))))
+    settled = np.flatnonzero(count > 1)
+    yield from _pack(slots, keys, owner[settled], place[settled])
+    # In the order of the texts, so that neighbours share an owner.
+    sent = np.sort(order[first])
+    owner = np.where(count[sent] > 1, _NOBODY, owner[sent])
     yield from _pack(slots, keys, owner, place[sent], hashes[sent], checks[sent])
 
 
@@ -137,7 +150,7 @@ def _repeating(entries: DataFrame, slots: int) -> DataFrame:
             twice[order] = np.repeat(total > 1, np.diff(np.append(first, len(h))))
         at, keys, places = 0, [], []
         for r in rows:
-            owner, place = np.frombuffer(r.owners, np.uint32), np.frombuffer(r.places, np.uint64)
+            owner, place = np.frombuffer(r.owners, np.uint32), _numbers(r.places)
             if r.hashes:
                 hit = twice[at : at + len(owner)] & (owner != _NOBODY)
                 at += len(owner)
@@ -147,7 +160,7 @@ def _repeating(entries: DataFrame, slots: int) -> DataFrame:
             cuts = np.append(np.flatnonzero(np.diff(owner.astype(np.int64), prepend=-1)), len(owner))
             for a, b in zip(cuts[:-1], cuts[1:]):
                 keys.append(r.keys[16 * owner[a] : 16 * owner[a] + 16])
-                places.append(place[a:b].tobytes())
+                places.append(_planes(place[a:b]))
             if len(keys) > 50_000:
                 yield pd.DataFrame({"key": keys, "places": places})
                 keys, places = [], []
@@ -172,7 +185,7 @@ def _shared_symbols(texts: DataFrame, slots: int) -> DataFrame:
             inside = (low >= 0) & (high - low <= WINDOW) & (high <= ends[np.minimum(text, len(ends) - 1)])
             names, low, high, text = names[inside], low[inside], high[inside], text[inside]
             starts = np.append(0, ends[:-1] + 1)
-            out.extend(_entries(slots, keys, text.astype(np.uint32), (low - starts[text]) * 64 + high - low, names, high - low))
+            out.extend(_entries(slots, keys, text.astype(np.uint32), (low - starts[text]) * 64 + high - low, names, np.zeros(len(names), np.uint64)))
             bare = np.flatnonzero(~_covering(low, high, len(flat)))
             text = np.searchsorted(ends, bare)
             whole = bare + WINDOW <= ends[np.minimum(text, len(ends) - 1)]
@@ -191,7 +204,7 @@ def _repeated_windows(texts: DataFrame, slots: int) -> DataFrame:
             keys, parts = list(rows["key"]), []
             for i, (text, places) in enumerate(zip(rows["text"], rows["places"])):
                 symbols = words(text)[2]
-                interval = np.frombuffer(b"".join(places), np.uint64).astype(np.int64)
+                interval = _numbers(*places)
                 low = interval >> 6
                 at = np.flatnonzero(_covering(low, low + (interval & 63), max(0, len(symbols) - WINDOW + 1)))
                 if len(at):
@@ -209,7 +222,7 @@ def _remaining(text: bytes, places: list[bytes] | None) -> tuple[int, int, bytes
     found = text.split()
     if places is None or not len(places):
         return len(found), 0, b" ".join(found)
-    starts = np.frombuffer(b"".join(places), np.uint64).astype(np.int64)
+    starts = _numbers(*places)
     steps = np.bincount(starts, minlength=len(found) + 1) - np.bincount(starts + WINDOW, minlength=len(found) + 1)
     kept = np.flatnonzero(np.cumsum(steps)[: len(found)] == 0)
     return len(found), len(found) - len(kept), b" ".join([found[i] for i in kept])
@@ -227,7 +240,8 @@ def cleaned_texts(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
     one = Window.partitionBy("key").orderBy("key")
-    texts = docs.select(_text_key("text").alias("key"), utf8("text").alias("text"))
+    # Joins drop null keys; doing so here makes all uses of the texts alike, so that they are shuffled once.
+    texts = docs.select(_text_key("text").alias("key"), utf8("text").alias("text")).where("key is not null")
     texts = texts.withColumn("n", F.row_number().over(one)).where("n = 1").select("key", "text")
     candidates = texts.join(_shared_symbols(texts, slots), "key")
     repeated = _repeated_windows(candidates, slots)
