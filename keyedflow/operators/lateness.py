@@ -41,16 +41,17 @@ def watermark_audit(
     minus ``delay_ms``, so it never decreases. ``behind_watermark`` marks a row
     older than the watermark; ``window_closed`` marks a row whose tumbling
     window of ``window_ms`` has closed (its end minus 1 ms is at or below the
-    watermark). Only rows whose window has closed are dropped as late.
+    watermark). The window's end is never computed: it may lie beyond the largest
+    integer. Only rows whose window has closed are dropped as late.
     """
     res = earlier_max(df, order, time_ms, "__earlier", blocks)
     seen = F.greatest(F.lit(0).cast("long"), F.col("__earlier"))
-    window_end = F.col(time_ms) - F.pmod(F.col(time_ms), F.lit(window_ms)) + F.lit(window_ms)
+    window_start = F.col(time_ms) - F.pmod(F.col(time_ms), F.lit(window_ms))
     return (
         res.withColumn("max_ms", F.greatest(seen, F.col(time_ms)))
         .withColumn("watermark_ms", seen - F.lit(delay_ms))
         .withColumn("behind_watermark", F.col(time_ms) < F.col("watermark_ms"))
-        .withColumn("window_closed", (window_end - 1) <= F.col("watermark_ms"))
+        .withColumn("window_closed", window_start <= F.col("watermark_ms") - F.lit(window_ms - 1))
         .drop("__earlier")
     )
 

@@ -87,8 +87,10 @@ def _ord(spec_index: int) -> str:
 
 
 def _window_agg(op: str, value: str, order_col: str) -> Column:
-    if op in ("sum", "count"):
+    if op == "sum":
         return F.sum(value)
+    if op == "count":
+        return F.count(value)
     if op == "min":
         return F.min(value)
     if op == "max":
@@ -160,8 +162,8 @@ def prefix(
         if spec.op == "last":
             rows = rows.withColumn(f"__wo{i}", F.max(_ord(i)).over(w_block))
 
-    # Level 1b: one total per (key, block), from the rows already partitioned by
-    # (key, block) for the window above, so it adds no shuffle and no re-read.
+    # Level 1b: one total per (key, block), summed up before its shuffle. The input
+    # is read a second time for it.
     block_aggs = []
     for i, spec in enumerate(specs):
         if spec.op == "last":

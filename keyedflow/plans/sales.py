@@ -43,8 +43,9 @@ def accepted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot become a sale, with the first reason that applies."""
-    return ingest.sales_line_rejects(_sales(spark, data_dir)).select("partition", "offset", "value", "reason")
+    """Records that cannot become a sale, with the first reason that applies, written to a quarantine table."""
+    rejects = ingest.sales_line_rejects(_sales(spark, data_dir)).select("partition", "offset", "value", "reason")
+    return write_and_read(rejects, f"{work_dir(spark, 'sales_rejects')}/quarantine")
 
 
 def sales_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

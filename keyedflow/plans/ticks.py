@@ -49,8 +49,8 @@ def accepted_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tick lines that do not parse: line_no, line, reason."""
-    return ingest.event_line_rejects(_ticks(spark, data_dir))
+    """Tick lines that do not parse: line_no, line, reason, written to a quarantine table."""
+    return write_and_read(ingest.event_line_rejects(_ticks(spark, data_dir)), f"{work_dir(spark, 'tick_rejects')}/quarantine")
 
 
 def tick_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,13 @@ def tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarise_windows(windowed: DataFrame) -> DataFrame:
-    """Per code and window: row count, first and last event time, bounds, all as text."""
+    """Per code and window: row count, first and last event time, bounds, all as text.
+
+    Rows whose event time is beyond what a timestamp can hold have no window and are left out.
+    """
     return (
-        windowed.groupBy("code", WINDOW_START, WINDOW_END)
+        windowed.where(F.col(WINDOW_START).isNotNull())
+        .groupBy("code", WINDOW_START, WINDOW_END)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min("event_time").alias("__first"),

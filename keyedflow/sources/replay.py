@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +73,14 @@ class Replay:
 
 
 def file_order(df: DataFrame, out: str = "arrival") -> DataFrame:
-    """Number rows in file order, for tables whose arrival order is their file order.
+    """Number the rows of a Parquet scan in file order, for tables whose arrival order is their file order.
 
-    ``monotonically_increasing_id`` rises with the row's position in its file
-    split and with the split's position, so it orders a single-file table as
-    stored without a sort or a single-partition pass.
+    The number is the row's place in its file; files follow each other by name.
+    It comes from the scan itself, so however the scan is split, every read gives the same.
     """
-    return df.withColumn(out, F.monotonically_increasing_id())
+    names = sorted(unquote(path.rsplit("/", 1)[-1]) for path in df.inputFiles())
+    row = F.col("_metadata.row_index")
+    if len(names) > 1:
+        place = F.create_map(*(F.lit(x) for i, name in enumerate(names) for x in (name, i)))
+        row = F.shiftleft(F.element_at(place, F.col("_metadata.file_name")).cast("long"), 40) + row
+    return df.select("*", row.alias(out))

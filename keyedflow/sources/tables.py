@@ -35,24 +35,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the raw tables from ``data_dir`` with its declared schema.
-
-    A table stored as a few large row groups scans in as few tasks, and the
-    per-row parsing that follows would run on a handful of cores. When the
-    scan has fewer partitions than the cluster has cores, the rows are spread
-    round-robin first; a table large enough to matter scans in many more
-    partitions than that and is left alone.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one of the raw tables from ``data_dir`` with its declared schema, in file order."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def utc_timestamps(df: DataFrame) -> DataFrame:

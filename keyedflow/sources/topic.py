@@ -38,11 +38,11 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
     """partition, offset, published_at (broker time) and value as UTF-8 text.
 
     A record without a value (a tombstone) gives a null value. Nothing is
-    filtered, trimmed or deduplicated.
+    filtered, trimmed or deduplicated. Malformed bytes do not stop the job.
     """
     return records.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
         F.col("timestamp").cast("timestamp").alias("published_at"),
-        F.decode(F.col("value"), "UTF-8").alias("value"),
+        F.col("value").cast("string").alias("value"),
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _INT64_MAX = np.iinfo(np.int64).max
+MISSING = "__missing"
 
 
 def _check_range(base: int, values: np.ndarray) -> None:
@@ -70,8 +71,8 @@ def running_step(
             total, least, last_ms, ttl_total, seen = state.get
         else:
             total, least, last_ms, ttl_total, seen = 0, None, None, 0, False
-        has = pdf[value].notna().to_numpy()
-        vals = np.where(has, pdf[value].fillna(0).to_numpy(), 0).astype(np.int64)
+        has = ~pdf[MISSING].to_numpy(dtype=bool)
+        vals = pdf[value].to_numpy(dtype=np.int64)
         _check_range(total, vals)
         incl = total + np.cumsum(vals)
         prior = incl - vals
@@ -84,6 +85,8 @@ def running_step(
         least_col = pd.array(np.where(seen_now, run_min, 0), dtype="Int64")
         least_col[~seen_now] = pd.NA
         out = pdf[out_cols].copy()
+        if value in out_cols:
+            out[value] = pd.arrays.IntegerArray(vals, ~has)
         out["prior_total"] = prior
         out["total"] = incl
         out["least"] = least_col
@@ -140,7 +143,9 @@ def stream_running(
     if release_expired and ttl_ms is None:
         raise ValueError("releasing expired state needs ttl_ms")
     timeout = GroupStateTimeout.EventTimeTimeout if release_expired else GroupStateTimeout.NoTimeout
-    return stream.groupBy(*keys).applyInPandasWithState(
+    # pandas would turn an integer column with nulls into floats and round large values.
+    flagged = stream.withColumn(MISSING, F.col(value).isNull()).withColumn(value, F.coalesce(value, F.lit(0).cast("long")))
+    return flagged.groupBy(*keys).applyInPandasWithState(
         running_step(keys, order, value, time_ms, ttl_ms, out_cols, release_expired),
         outputStructType=out_schema,
         stateStructType=RUNNING_STATE,
