@@ -129,11 +129,12 @@ def reshard(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     moves = F.broadcast(spark.createDataFrame(plan, schema))
     in_file = Window.partitionBy("shard", "file").orderBy("old", "block", "at", F.col("name"))
     rows = rows.withColumn("name", F.xxhash64("at", "old", "block")).join(moves, ["old", "block"])
-    rows = rows.withColumn("slot", F.col("first") + F.row_number().over(in_file) - 1)
+    slot = F.col("first") + F.row_number().over(in_file) - 1
+    # Whole shards are affected or not; choosing them before numbering shuffles each text once.
+    moved, same = (rows.where(which).select("doc", slot.alias("slot"), "shard") for which in ("affected", "not affected"))
     path = os.path.join(work_dir(spark, "shards"), "layout")
-    rows.where("affected").select("doc", "slot", "shard").write.partitionBy("shard").parquet(path)
-    written = spark.read.schema(rows.select("doc", "slot", "shard").schema).parquet(path)
-    same = rows.where("not affected").select("doc", "slot", "shard")
+    moved.write.partitionBy("shard").parquet(path)
+    written = spark.read.schema(moved.schema).parquet(path)
     both = written.unionByName(same) if len(affected) < n_shards else written
     return both.select("doc.*", "shard", F.col("slot").cast("long").alias("slot"))
 
