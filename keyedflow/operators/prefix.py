@@ -12,8 +12,8 @@ job. ``prefix`` computes the same columns in two levels instead:
 3. The block totals, one row per ``(key, block)``, get an exclusive running
    aggregate over earlier blocks of the key; a hot key has at most one row per
    block there.
-4. The two are combined per row. Without keys the block table has at most
-   ``max_blocks`` rows, so it is broadcast; with keys it is joined on
+4. The two are combined per row. Without keys the block table has one row
+   per block and is broadcast while that is few; otherwise it is joined on
    ``(key, block)``, which the row side is already partitioned by.
 
 Supported operations are the associative ones: ``sum``, ``count``, ``min``,
@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
-DEFAULT_MAX_BLOCKS = 100_000
+# Block totals of a scan without keys are broadcast up to this many, a few MB.
+MAX_BROADCAST_BLOCKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,6 @@ def plan_blocks(
     df: DataFrame,
     order: str,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    max_blocks: int = DEFAULT_MAX_BLOCKS,
 ) -> Blocks:
     """Size the blocks from the order column's range and the row count (one small job)."""
     stats = df.agg(
@@ -61,7 +61,7 @@ def plan_blocks(
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     # Enough blocks to keep every core busy even when the table is small.
     floor_count = 4 * df.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(max_blocks, n, max(floor_count, math.ceil(n / max(1, rows_per_block)))))
+    count = max(1, min(n, max(floor_count, math.ceil(n / max(1, rows_per_block)))))
     width = max(1, math.ceil((hi - lo + 1) / count))
     return Blocks(lo, width, math.ceil((hi - lo + 1) / width))
 
@@ -192,8 +192,7 @@ def prefix(
         F.col(_BLOCK).alias("__eb"),
         *[f"__e{i}" for i in range(len(specs))],
     )
-    if not keys:
-        # At most max_blocks rows: a bounded broadcast.
+    if not keys and blocks.count <= MAX_BROADCAST_BLOCKS:
         earlier = F.broadcast(earlier)
 
     cond = [F.col(_BLOCK) == F.col("__eb")] + [F.col(k) == F.col(renamed[k]) for k in keys]

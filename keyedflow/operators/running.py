@@ -89,12 +89,12 @@ def running_stats(
 
 
 def _expiry_base(
-    df: DataFrame, keys: list[str], order: str, value: str, time_ms: str, ttl_ms: int, blocks: Blocks
+    df: DataFrame, keys: list[str], order: str, value: str, time_ms: str, ttl_ms: int, blocks: Blocks, now: str
 ) -> DataFrame:
     """Columns ``__prior`` (total before the row) and ``__base`` (that total at the
     latest restart at or before the row).
 
-    A row restarts the key's state when it is the key's first row or its time is
+    A row restarts the key's state when it is the key's first row or ``now`` is
     at least ``ttl_ms`` after the previous row's time (by ``order``). The total
     since the restart is then ``__prior + value - __base``.
     """
@@ -109,7 +109,7 @@ def _expiry_base(
         inclusive=False,
         blocks=blocks,
     ).withColumn("__prior", F.coalesce(F.col("__prior"), F.lit(0)).cast("long"))
-    restart = F.col("__prev_ms").isNull() | ((F.col(time_ms) - F.col("__prev_ms")) >= F.lit(ttl_ms))
+    restart = F.col("__prev_ms").isNull() | ((F.col(now) - F.col("__prev_ms")) >= F.lit(ttl_ms))
     flagged = first.withColumn("__restart_base", F.when(restart, F.col("__prior")))
     second = prefix(
         flagged,
@@ -131,16 +131,19 @@ def expiring_total(
     ttl_ms: int,
     out: str = "total",
     inclusive: bool = True,
+    now: str | None = None,
 ) -> DataFrame:
     """Running total whose state expires ``ttl_ms`` after the key's last write.
 
     Every row writes the state. A row whose time is at least ``ttl_ms`` after the
     key's previous row finds the state expired and starts a new total; smaller or
     negative gaps keep it. ``inclusive=False`` gives the total before the row.
+    ``now`` names a column with the time at which a row finds the state, if that
+    is not the row's own time.
     """
     keys = _keys(keys)
     blocks = plan_blocks(df, order)
-    res = _expiry_base(df, keys, order, value, time_ms, ttl_ms, blocks)
+    res = _expiry_base(df, keys, order, value, time_ms, ttl_ms, blocks, now or time_ms)
     own = F.coalesce(F.col(value), F.lit(0)) if inclusive else F.lit(0)
     total: Column = F.col("__prior") + own - F.col("__base")
     return res.withColumn(out, total.cast("long")).drop("__prior", "__base")

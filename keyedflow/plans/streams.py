@@ -30,9 +30,18 @@ from keyedflow.operators.joins import window_join
 from keyedflow.plans import keyed, persons, sales, words
 from keyedflow.session import configure, work_dir
 from keyedflow.sources.replay import Replay, file_order
-from keyedflow.sources.sinks import BatchTableWriter, latest_per_key, read_batches, replace_own
+from keyedflow.sources.sinks import (
+    BatchTableWriter,
+    batch_path,
+    last_batch,
+    latest_per_key,
+    read_batches,
+    read_results,
+    write_results,
+)
 from keyedflow.sources.tables import SCHEMAS, read_table
 from keyedflow.streaming import stateful
+from keyedflow.streaming.expiring import ExpiringTotals
 from keyedflow.streaming.runner import run_replay
 
 CHUNKS = 4
@@ -44,8 +53,8 @@ COUNT_WINDOW_ROWS = 5
 LAST_N = 3
 FLUSH_SIZE = 3
 TTL_MS = 10_000
-# Lateness the expiring-state stream tolerates: its watermark delay.
-STATE_LATENESS = "10 minutes"
+# How far the watermark that releases idle state is behind the greatest event time.
+STATE_DELAY_MS = 10_000
 SALES_ORDER = ["published_at", "partition", "offset"]
 CHECKPOINT_EVERY = "5 seconds"
 
@@ -185,27 +194,19 @@ _KV_OUT = (
 )
 
 
-def _keyed_run(spark, data_dir, name, ttl=False, chunks: int = CHUNKS) -> DataFrame:
+def _keyed_run(spark, data_dir, name, chunks: int = CHUNKS) -> DataFrame:
     base = work_dir(spark, name)
     replay = _replay(spark, data_dir, "key_values", "seq", base, chunks)
     out = os.path.join(base, "out")
 
     def start(streams, ckpt):
-        stream = streams[0]
-        if ttl:
-            stream = with_event_time(
-                stream.withColumn("event_time", millis_to_timestamp(F.col("event_ms"))), "event_time", STATE_LATENESS
-            )
         res = stateful.stream_running(
-            stream,
+            streams[0],
             ["key_id"],
             ["seq"],
             "value",
             ["seq", "key_id", "value", "event_ms"],
             _KV_OUT,
-            time_ms="event_ms" if ttl else None,
-            ttl_ms=TTL_MS if ttl else None,
-            release_expired=ttl,
         )
         return _file_sink(res, out, ckpt, "q")
 
@@ -237,14 +238,20 @@ def resumed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expiring_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key running total whose state expires 10 s of event time after its last write.
 
-    Expiry is judged on event times, so micro-batch boundaries change nothing.
-    The state of an idle key is released once the watermark (the largest event
-    time seen minus ``STATE_LATENESS``) is 10 s past its last write: from then
-    on every row the stream still accepts would find it expired anyway. Rows
-    more than ``STATE_LATENESS`` behind the largest event time are dropped.
+    Every row counts, however late. The state of an idle key is released, and
+    starts anew should the key return, once the watermark (10 s behind the
+    greatest event time before the row) is 10 s past the key's last write.
+    Micro-batch boundaries change nothing.
     """
-    res = _keyed_run(spark, data_dir, "stream_ttl", ttl=True)
-    return res.select("seq", "key_id", "value", "event_ms", F.col("ttl_total").alias("total"))
+    base = work_dir(spark, "stream_ttl")
+    replay = _replay(spark, data_dir, "key_values", "seq", base)
+    totals = ExpiringTotals(base, "key_id", "seq", "value", "event_ms", TTL_MS, STATE_DELAY_MS)
+
+    def start(streams, ckpt):
+        return streams[0].writeStream.foreachBatch(totals).option("checkpointLocation", os.path.join(ckpt, "totals"))
+
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
+    return read_batches(spark, totals.rows).select("seq", "key_id", "value", "event_ms", "total")
 
 
 # --- Scored words ------------------------------------------------------------------
@@ -436,13 +443,12 @@ def merged_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Each micro-batch reads the table version the previous batch wrote, merges
     its own per-key aggregates into it (new keys inserted, existing keys'
     total and count increased and latest time raised) and writes version
-    ``batch_id``, replacing any earlier attempt of the same batch.
+    ``batch_id``, in place of any earlier attempt of the same batch.
     """
     base = work_dir(spark, "sales_merge")
     replay = _sales_replay(spark, data_dir, base)
     table = os.path.join(base, "totals")
     schema = "key string, total long, n long, last_published_at timestamp"
-    last = {"batch": -1}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -451,16 +457,14 @@ def merged_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
             F.max("published_at").alias("last_published_at"),
         )
-        previous = os.path.join(table, f"v={batch_id - 1}")
         if batch_id > 0:
-            delta = delta.unionByName(session.read.schema(schema).parquet(previous))
+            delta = delta.unionByName(read_results(session, batch_path(table, batch_id - 1), schema))
         merged = delta.groupBy("key").agg(
             F.sum("total").cast("long").alias("total"),
             F.sum("n").cast("long").alias("n"),
             F.max("last_published_at").alias("last_published_at"),
         )
-        replace_own(merged.write, os.path.join(table, f"v={batch_id}"))
-        last["batch"] = max(last["batch"], batch_id)
+        write_results(merged, batch_path(table, batch_id))
 
     def start(streams, ckpt):
         return streams[0].writeStream.foreachBatch(merge).option(
@@ -468,7 +472,7 @@ def merged_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     run_replay(spark, replay, start, os.path.join(base, "ckpt"))
-    return spark.read.schema(schema).parquet(os.path.join(table, f"v={last['batch']}"))
+    return read_results(spark, batch_path(table, last_batch(spark, table)), schema)
 
 
 def restarted_release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,24 +538,20 @@ def live_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parsed = ingest.parse_event_lines(batch).select("line_no", "code", "event_ms")
         prev_max = None
         if batch_id > 0:
-            row = session.read.schema("max_ms long").parquet(os.path.join(maxima, f"batch_id={batch_id - 1}")).first()
+            row = read_results(session, batch_path(maxima, batch_id - 1)).first()
             prev_max = None if row is None else row["max_ms"]
         watermark = (prev_max or 0) - delay_ms
         flagged = parsed.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
             "line_no",
             "code",
             "event_ms",
             F.lit(watermark).cast("long").alias("watermark_ms"),
         ).withColumn("behind_watermark", F.col("event_ms") < F.col("watermark_ms"))
-        replace_own(flagged.write, os.path.join(audit, f"batch_id={batch_id}"))
+        write_results(flagged, batch_path(audit, batch_id))
         batch_max = parsed.agg(F.max("event_ms")).first()[0]
         seen = [v for v in (prev_max, batch_max) if v is not None]
         new_max = max(seen) if seen else None
-        replace_own(
-            session.createDataFrame([(new_max,)], "max_ms long").write,
-            os.path.join(maxima, f"batch_id={batch_id}"),
-        )
+        write_results(session.createDataFrame([(new_max,)], "max_ms long"), batch_path(maxima, batch_id))
 
     def start(streams, ckpt):
         return streams[0].writeStream.foreachBatch(report).option(
@@ -559,8 +559,8 @@ def live_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     run_replay(spark, replay, start, os.path.join(base, "ckpt"))
-    return spark.read.parquet(audit).select(
-        "batch_id", "line_no", "code", "event_ms", "watermark_ms", "behind_watermark"
+    return read_batches(spark, audit).select(
+        F.col("batch_id").cast("long"), "line_no", "code", "event_ms", "watermark_ms", "behind_watermark"
     )
 
 
@@ -570,7 +570,17 @@ REPLAYED_VALUES_SQL = "SELECT seq, key_id, value, event_ms FROM key_values"
 STREAM_PRIOR_TOTALS_SQL = keyed.PRIOR_TOTALS_SQL
 STREAM_MINIMA_SQL = keyed.MINIMA_SQL
 RESUMED_TOTALS_SQL = keyed.TOTALS_SQL
-STREAM_EXPIRING_TOTALS_SQL = keyed.EXPIRING_TOTALS_SQL
+STREAM_EXPIRING_TOTALS_SQL = """WITH earlier AS (
+  SELECT *, lag(event_ms) OVER (PARTITION BY key_id ORDER BY seq) AS previous,
+    max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM key_values),
+lives AS (
+  SELECT *, count(*) FILTER (previous IS NULL OR event_ms - previous >= 10000 OR latest - previous >= 20000)
+    OVER (PARTITION BY key_id ORDER BY seq) AS life
+  FROM earlier)
+SELECT seq, key_id, value, event_ms,
+  CAST(coalesce(sum(value) OVER (PARTITION BY key_id, life ORDER BY seq), 0) AS BIGINT) AS total
+FROM lives"""
 STREAM_COUNT_WINDOWS_SQL = words.COUNT_WINDOW_SUMS_SQL
 STREAM_LAST_PRODUCTS_SQL = words.LAST_THREE_PRODUCTS_SQL
 STREAM_SCORE_STATS_SQL = words.WORD_AGGREGATES_SQL

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.sources.sinks import replace_own
+from keyedflow.sources.sinks import save_attempt
 
 LINE_SCHEMA = "text string"
 
@@ -25,5 +25,5 @@ def stream_lines(spark: SparkSession, path: str, column: str = "text") -> DataFr
 
 
 def write_lines(df: DataFrame, column: str, path: str) -> str:
-    """Write one column as UTF-8 text files, a line feed after each value."""
-    return replace_own(df.select(column).write.option("lineSep", "\n"), path, "text")
+    """Write one column as UTF-8 text files, a line feed after each value; returns their folder."""
+    return save_attempt(df.sparkSession, df.select(column).write.option("lineSep", "\n"), path, "text")

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 @dataclass
 class Replay:
-    """``source`` delivered into ``landing`` in ``chunks`` ranges of ``order``.
+    """``source`` delivered into ``landing`` in ranges of ``order``.
+
+    There are at least ``chunks`` of them, and more for a large table, so that a
+    micro-batch holds about ``rows_per_chunk`` rows at most whatever the table's size.
 
     ``order`` must be an integer or timestamp column giving arrival order.
     Chunk boundaries are equal ranges of it between its minimum and maximum,
@@ -33,6 +36,7 @@ class Replay:
     landing: str
     chunks: int = 4
     bounds: list[tuple[int, int]] | None = None
+    rows_per_chunk: int = 50_000_000
 
     def __post_init__(self) -> None:
         if self.bounds is not None:
@@ -43,10 +47,11 @@ class Replay:
         if self.chunks < 1:
             raise ValueError("a replay needs at least one chunk")
         key = self._key()
-        stats = self.source.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        stats = self.source.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
         if stats is None or stats["lo"] is None:
             self._bounds = [(0, 0)] * self.chunks
             return
+        self.chunks = max(self.chunks, math.ceil(stats["n"] / self.rows_per_chunk))
         lo, hi = int(stats["lo"]), int(stats["hi"])
         width = max(1, math.ceil((hi - lo + 1) / self.chunks))
         self._bounds = [(lo + i * width, lo + (i + 1) * width) for i in range(self.chunks)]

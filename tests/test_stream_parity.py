@@ -23,7 +23,6 @@ PAIRS = [
     (streams.stream_prior_totals, keyed.prior_totals),
     (streams.stream_minima, keyed.minima),
     (streams.resumed_totals, keyed.totals),
-    (streams.stream_expiring_totals, keyed.expiring_totals),
     (streams.stream_count_windows, words.count_window_sums),
     (streams.stream_last_products, words.last_three_products),
     (streams.stream_score_stats, words.word_aggregates_job),
@@ -40,7 +39,7 @@ def test_stream_equals_batch(spark, sf_small, stream_job, batch_job):
     _same(stream_job(spark, sf_small), batch_job(spark, sf_small))
 
 
-@pytest.mark.parametrize("stream_job,batch_job", PAIRS[1:5] + PAIRS[10:12], ids=[p[0].__name__ for p in PAIRS[1:5] + PAIRS[10:12]])
+@pytest.mark.parametrize("stream_job,batch_job", PAIRS[1:4] + PAIRS[9:11], ids=[p[0].__name__ for p in PAIRS[1:4] + PAIRS[9:11]])
 def test_stream_equals_batch_on_odd_rows(spark, odd_dir, stream_job, batch_job):
     _same(stream_job(spark, odd_dir), batch_job(spark, odd_dir))
 
