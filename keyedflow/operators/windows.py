@@ -258,6 +258,11 @@ def window_aggregate(
     return out
 
 
+def fold(items: Column, reducer: Callable[[Column, Column], Column]) -> Column:
+    """An array's elements joined by a pairwise ``reducer``, from the first to the last."""
+    return F.aggregate(F.slice(items, 2, F.size(items)), F.element_at(items, 1), reducer)
+
+
 def window_reduce(
     df: DataFrame,
     keys,
@@ -281,19 +286,15 @@ def window_reduce(
     if blocks is None:
         blocks = plan_blocks(df, order)
     item = F.struct(F.col(order).alias(order), *[F.col(f) for f in fields])
-
-    def fold(ordered: Column) -> Column:
-        return F.aggregate(F.slice(ordered, 2, F.size(ordered)), F.element_at(ordered, 1), reducer)
-
     level1 = (
         with_window(df, time, size)
         .withColumn("__block", blocks.of(order))
         .groupBy(*keys, WINDOW_START, WINDOW_END, "__block")
-        .agg(fold(F.array_sort(F.collect_list(item))).alias("__part"))
+        .agg(fold(F.array_sort(F.collect_list(item)), reducer).alias("__part"))
     )
     by_block = F.array_sort(F.collect_list(F.struct(F.col("__block"), F.col("__part"))))
     level2 = level1.groupBy(*keys, WINDOW_START, WINDOW_END).agg(
-        fold(F.transform(by_block, lambda x: x["__part"])).alias("__folded")
+        fold(F.transform(by_block, lambda x: x["__part"]), reducer).alias("__folded")
     )
     return level2.select(
         *keys, WINDOW_START, WINDOW_END, *[F.col(f"__folded.{f}").alias(f) for f in [order, *fields]]

@@ -7,7 +7,7 @@ windows for the user-function jobs are 10 seconds of event time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import millis_to_timestamp
@@ -20,6 +20,7 @@ from keyedflow.sources.tables import read_table
 
 TTL_MS = 10_000
 DELAY_MS = 10_000
+SESSION_GAP_MS = 10_000
 WINDOW = "10 seconds"
 
 
@@ -96,6 +97,38 @@ def reduced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select("key_id", WINDOW_END, "seq", "value")
 
 
+def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's sessions of activity, ended by 10 seconds of event time without a row.
+
+    Rows of one 10-second stretch always share a session, so they are summed up first;
+    only one row per key and stretch is put in order, however busy the key.
+    """
+    stretch = F.col("event_ms") - F.pmod("event_ms", F.lit(SESSION_GAP_MS))
+    parts = (
+        _values(spark, data_dir)
+        .groupBy("key_id", stretch.alias("stretch"))
+        .agg(
+            F.min("event_ms").alias("start_ms"),
+            F.max("event_ms").alias("end_ms"),
+            F.count("*").alias("n"),
+            F.coalesce(F.sum("value"), F.lit(0)).alias("total"),
+        )
+    )
+    by_time = Window.partitionBy("key_id").orderBy("stretch")
+    opens = F.col("start_ms") - F.lag("end_ms").over(by_time) >= SESSION_GAP_MS
+    numbered = parts.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(by_time))
+    return (
+        numbered.groupBy("key_id", "session")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.sum("n").alias("n"),
+            F.sum("total").cast("long").alias("total"),
+        )
+        .drop("session")
+    )
+
+
 def mean_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's 10-second window through a (sum, count) accumulator, finished as the mean."""
     res = win.window_aggregate(
@@ -168,3 +201,10 @@ MEAN_WINDOWS_SQL = """WITH w AS (
 SELECT key_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
   CAST(sum(value) AS BIGINT) AS total, count(value) AS n, sum(value) / NULLIF(count(value), 0) AS mean
 FROM w GROUP BY key_id, ws"""
+
+KEY_SESSIONS_SQL = """WITH g AS (
+  SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY key_id ORDER BY event_ms, seq) >= 10000 AS opens FROM key_values),
+s AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY key_id ORDER BY event_ms, seq) AS session FROM g)
+SELECT key_id, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS n,
+  CAST(coalesce(sum(value), 0) AS BIGINT) AS total
+FROM s GROUP BY key_id, session"""

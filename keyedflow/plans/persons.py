@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import millis_to_timestamp
@@ -15,6 +15,8 @@ from keyedflow.sources.sinks import write_and_read
 from keyedflow.sources.tables import read_table
 
 WINDOW = "3 seconds"
+NEAR_MS = 3_000
+NAME_WINDOW_SCHEMA = "name string, n long, first_ms long, last_ms long, window_start timestamp, window_end timestamp"
 
 
 def _side(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +52,35 @@ def age_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select(WINDOW_START, WINDOW_END, "sex", "pairs", "avg_age")
 
 
-def _first_last(pdf: pd.DataFrame) -> pd.DataFrame:
+def nearest_sexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each age report with the sex reported nearest in time, less than 3 seconds away, for its name.
+
+    Of two equally near the earlier is taken, of several at one time the first by code
+    points. Each sex report is listed in its own 3-second stretch and both neighbours, so
+    every age report finds its candidates within one stretch of its name and a frequent
+    name is spread over many tasks.
+    """
+    configure(spark)
+    stretch = F.col("event_ms") - F.pmod("event_ms", F.lit(NEAR_MS))
+    ages = read_table(spark, data_dir, "person_ages").select("name", "age", "event_ms", stretch.alias("stretch"))
+    sexes = read_table(spark, data_dir, "person_sexes").where(F.col("sex").isNotNull())
+    sexes = sexes.groupBy("name", "event_ms").agg(F.min("sex").alias("sex")).select(
+        "name", "event_ms", F.struct(F.col("event_ms").alias("at"), "sex").alias("report"),
+        F.explode(F.array(*(stretch + F.lit(step) for step in (-NEAR_MS, 0, NEAR_MS)))).alias("stretch"),
+    )
+    both = ages.withColumn("is_age", F.lit(True)).unionByName(sexes.withColumn("is_age", F.lit(False)), allowMissingColumns=True)
+    by_time = Window.partitionBy("name", "stretch").orderBy("event_ms")
+    before = F.last("report", ignorenulls=True).over(by_time.rangeBetween(Window.unboundedPreceding, 0))
+    after = F.first("report", ignorenulls=True).over(by_time.rangeBetween(0, Window.unboundedFollowing))
+    found = both.withColumn("before", before).withColumn("after", after).where("is_age")
+    past, ahead = F.col("event_ms") - F.col("before.at"), F.col("after.at") - F.col("event_ms")
+    nearest = F.when((past < NEAR_MS) & (ahead.isNull() | (past <= ahead)), F.col("before")).when(ahead < NEAR_MS, F.col("after"))
+    return found.withColumn("nearest", nearest).select(
+        "name", "age", "event_ms", F.col("nearest.sex").alias("sex"), F.col("nearest.at").alias("sex_event_ms")
+    )
+
+
+def first_last(pdf: pd.DataFrame) -> pd.DataFrame:
     """Row count and first and last event time of each name's window in ``pdf``."""
     out = (
         pdf.groupby(["name", WINDOW_START, WINDOW_END], sort=False, dropna=False)["event_ms"]
@@ -68,8 +98,8 @@ def name_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
         "name",
         "event_time",
         WINDOW,
-        _first_last,
-        "name string, n long, first_ms long, last_ms long, window_start timestamp, window_end timestamp",
+        first_last,
+        NAME_WINDOW_SCHEMA,
         many_windows=True,
     )
 
@@ -99,3 +129,9 @@ NAME_WINDOW_CONTENTS_SQL = """WITH a AS (
 SELECT name, count(*) AS n, min(event_ms) AS first_ms, max(event_ms) AS last_ms,
   make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end
 FROM a GROUP BY name, ws"""
+
+NEAREST_SEXES_SQL = """WITH a AS (SELECT *, row_number() OVER () AS report FROM person_ages)
+SELECT a.name, a.age, a.event_ms, x.sex, x.event_ms AS sex_event_ms
+FROM a LEFT JOIN person_sexes AS x
+  ON x.name = a.name AND x.sex IS NOT NULL AND abs(x.event_ms - a.event_ms) < 3000
+QUALIFY row_number() OVER (PARTITION BY a.report ORDER BY abs(x.event_ms - a.event_ms), x.event_ms, x.sex) = 1"""

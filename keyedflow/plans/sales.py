@@ -8,6 +8,7 @@ broker time.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,6 +113,18 @@ def record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select("partition", "offset", "id")
 
 
+def approve_refunds(key, sales: pd.DataFrame, state):
+    """A step for ``stateful_map``: approve an amount unless the key's balance would fall below 0."""
+    balance = 0 if state is None else state[0]
+    approved, balances = [], []
+    for amount in sales["amount"].tolist():
+        approved.append(balance + amount >= 0)
+        balance += amount if approved[-1] else 0
+        balances.append(balance)
+    rows = sales[["partition", "offset", "key", "amount"]]
+    return rows.assign(approved=approved, balance=balances), (balance,)
+
+
 # DuckDB statements of what the sales jobs return, over a view named sales_log.
 # Fields follow the JVM split on '|': trailing empty fields dropped.
 _FIELDS = r"""

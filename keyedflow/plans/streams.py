@@ -43,6 +43,7 @@ from keyedflow.sources.tables import SCHEMAS, read_table
 from keyedflow.streaming import stateful
 from keyedflow.streaming.expiring import ExpiringTotals
 from keyedflow.streaming.runner import run_replay
+from keyedflow.streaming.windows import WindowFolds, latest_reports, stream_window_apply
 
 CHUNKS = 4
 TICK_WINDOW = "3 seconds"
@@ -235,6 +236,18 @@ def resumed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _expiring_run(spark: SparkSession, data_dir: str) -> ExpiringTotals:
+    base = work_dir(spark, "stream_ttl")
+    replay = _replay(spark, data_dir, "key_values", "seq", base)
+    totals = ExpiringTotals(base, "key_id", "seq", "value", "event_ms", TTL_MS, STATE_DELAY_MS)
+
+    def start(streams, ckpt):
+        return streams[0].writeStream.foreachBatch(totals).option("checkpointLocation", os.path.join(ckpt, "totals"))
+
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
+    return totals
+
+
 def stream_expiring_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key running total whose state expires 10 s of event time after its last write.
 
@@ -243,15 +256,56 @@ def stream_expiring_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     greatest event time before the row) is 10 s past the key's last write.
     Micro-batch boundaries change nothing.
     """
-    base = work_dir(spark, "stream_ttl")
+    totals = _expiring_run(spark, data_dir)
+    return read_batches(spark, totals.rows).select("seq", "key_id", "value", "event_ms", "total")
+
+
+def expiring_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys the expiring-total stream saw, and how many it still holds in state at its end."""
+    totals = _expiring_run(spark, data_dir)
+    keys = read_table(spark, data_dir, "key_values").select("key_id", F.lit(False).alias("held"))
+    last = last_batch(spark, totals.keys)
+    if last is not None:
+        state = read_results(spark, batch_path(totals.keys, last))
+        keys = keys.unionByName(state.select("key_id", F.lit(True).alias("held")))
+    return keys.agg(F.count_distinct("key_id").alias("keys_seen"), F.count_if("held").alias("keys_held"))
+
+
+def stream_reduced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's 10-second event-time window folded to its least value (earliest on ties) on a restarted stream."""
+    base = work_dir(spark, "stream_reduce")
     replay = _replay(spark, data_dir, "key_values", "seq", base)
-    totals = ExpiringTotals(base, "key_id", "seq", "value", "event_ms", TTL_MS, STATE_DELAY_MS)
+    folds = WindowFolds(
+        os.path.join(base, "folds"), ["key_id"], "event_time", keyed.WINDOW, "seq", ["value"], keyed.smaller_earlier
+    )
 
     def start(streams, ckpt):
-        return streams[0].writeStream.foreachBatch(totals).option("checkpointLocation", os.path.join(ckpt, "totals"))
+        values = streams[0].where(F.col("value").isNotNull())
+        timed = values.withColumn("event_time", millis_to_timestamp(F.col("event_ms")))
+        return timed.writeStream.foreachBatch(folds).option("checkpointLocation", os.path.join(ckpt, "folds"))
 
     run_replay(spark, replay, start, os.path.join(base, "ckpt"))
-    return read_batches(spark, totals.rows).select("seq", "key_id", "value", "event_ms", "total")
+    return folds.result(spark).select("key_id", win.WINDOW_END, "seq", "value")
+
+
+def stream_name_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A function over each name's whole 3-second window on a restarted stream: count, first and last event time."""
+    configure(spark)
+    base = work_dir(spark, "stream_apply")
+    ages = file_order(read_table(spark, data_dir, "person_ages"))
+    replay = Replay(ages, "arrival", os.path.join(base, "landing"), CHUNKS)
+    out = os.path.join(base, "reports")
+
+    def start(streams, ckpt):
+        timed = streams[0].withColumn("event_time", millis_to_timestamp(F.col("event_ms")))
+        reports = stream_window_apply(
+            timed, ["name"], "event_time", PERSON_WINDOW, ["event_ms"], persons.first_last, persons.NAME_WINDOW_SCHEMA
+        )
+        return _file_sink(reports, out, ckpt, "reports")
+
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
+    reports = spark.read.schema(f"{persons.NAME_WINDOW_SCHEMA}, report_no long").parquet(out)
+    return latest_reports(reports, ["name"])
 
 
 # --- Scored words ------------------------------------------------------------------
@@ -363,16 +417,17 @@ def live_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_early_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 5 s of wall-clock time, the running sum of each open 10-second window.
 
-    Update mode with a 5-second processing-time trigger: each firing reports
-    the windows that changed, without purging; ``fire_time`` is when the
-    micro-batch ran. All firings are returned, oldest first per window.
+    Windows follow the clock at which rows are processed. In update mode with a 5-second
+    trigger, each firing reports the windows that changed, without purging, so a
+    window fires twice while rows keep coming; ``fire_time`` is when the micro-batch ran.
     """
     base = work_dir(spark, "live_firing")
-    replay = _replay(spark, data_dir, "word_scores", "seq", base, chunks=3)
+    replay = _replay(spark, data_dir, "word_scores", "seq", base, chunks=4)
     out = os.path.join(base, "out")
 
     def start(streams, ckpt):
-        sums = win.window_sum(streams[0], "word", "received_at", WORD_WINDOW, "score")
+        stamped = streams[0].withColumn("processed_at", F.current_timestamp())
+        sums = win.window_sum(stamped, "word", "processed_at", WORD_WINDOW, "score")
         fired = sums.withColumn("fire_time", F.current_timestamp())
         return _batch_sink(fired, out, ckpt, "q", trigger=CHECKPOINT_EVERY)
 
@@ -425,6 +480,25 @@ def checkpointed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approved_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted sale with whether its key's balance covers it, through a step with per-key state.
+
+    The query stops after every arrival and goes on with the balances in its checkpoint.
+    """
+    base = work_dir(spark, "refunds")
+    replay = _sales_replay(spark, data_dir, base)
+    out = os.path.join(base, "decisions")
+    schema = "partition int, offset long, key string, amount int, approved boolean, balance long"
+
+    def start(streams, ckpt):
+        accepted = ingest.parse_sales_lines(streams[0])
+        decisions = stateful.stateful_map(accepted, ["key"], SALES_ORDER, sales.approve_refunds, schema, "balance long")
+        return _file_sink(decisions, out, ckpt, "decisions")
+
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
+    return spark.read.schema(schema).parquet(out)
+
+
 def stream_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-key total and count of accepted sales, kept in streaming state."""
 
@@ -581,6 +655,11 @@ lives AS (
 SELECT seq, key_id, value, event_ms,
   CAST(coalesce(sum(value) OVER (PARTITION BY key_id, life ORDER BY seq), 0) AS BIGINT) AS total
 FROM lives"""
+EXPIRING_STATE_SIZE_SQL = """WITH k AS (
+  SELECT (SELECT max(event_ms) FROM key_values) - max_by(event_ms, seq) < 20000 AS held FROM key_values GROUP BY key_id)
+SELECT count(*) AS keys_seen, count(*) FILTER (held) AS keys_held FROM k"""
+STREAM_REDUCED_WINDOWS_SQL = keyed.REDUCED_WINDOWS_SQL
+STREAM_NAME_WINDOWS_SQL = persons.NAME_WINDOW_CONTENTS_SQL
 STREAM_COUNT_WINDOWS_SQL = words.COUNT_WINDOW_SUMS_SQL
 STREAM_LAST_PRODUCTS_SQL = words.LAST_THREE_PRODUCTS_SQL
 STREAM_SCORE_STATS_SQL = words.WORD_AGGREGATES_SQL

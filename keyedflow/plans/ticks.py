@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import time_text
 from keyedflow.operators import ingest, lateness
-from keyedflow.operators.prefix import Blocks, plan_blocks
+from keyedflow.operators.prefix import Blocks, Running, plan_blocks, prefix
 from keyedflow.operators.windows import WINDOW_END, WINDOW_START, with_window
 from keyedflow.session import configure, work_dir
-from keyedflow.sources.sinks import write_and_read
+from keyedflow.sources.sinks import write_and_read, write_results
 from keyedflow.sources.tables import read_table
 
 WINDOW = "3 seconds"
 WINDOW_MS = 3_000
 DELAY_MS = 10_000
+KEPT_PERMILLE = (900, 950, 980, 990)
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +157,62 @@ def event_time_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(summary, f"{out}/summary")
 
 
+def delays_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest watermark delay that keeps 90, 95, 98 and 99% of the ticks from being dropped.
+
+    Every tick has a least delay under which its window is still open. Ticks are counted per
+    such delay and the counts summed up in its order.
+    """
+    accepted = accepted_table(spark, data_dir, "delays_needed")
+    seen = lateness.earlier_max(accepted, "line_no", "event_ms", blocks=_blocks(accepted))
+    window_start = F.col("event_ms") - F.pmod("event_ms", F.lit(WINDOW_MS))
+    least = F.greatest(F.coalesce("earlier_max_ms", F.lit(0)) - window_start - (WINDOW_MS - 2), F.lit(0))
+    counts = seen.groupBy(least.cast("long").alias("delay_ms")).agg(F.count("*").alias("n"))
+    counts = write_and_read(counts, f"{work_dir(spark, 'delays_needed')}/counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    upto = prefix(counts, [], "delay_ms", [Running("kept", "sum", F.col("n"))])
+    first = [
+        F.min(F.when(F.col("kept") * 1000 >= F.lit(total) * share, F.struct("delay_ms", "kept"))).alias(f"at_{share}")
+        for share in KEPT_PERMILLE
+    ]
+    rows = [F.struct(F.lit(share).alias("share_permille"), F.col(f"at_{share}").alias("at")) for share in KEPT_PERMILLE]
+    return upto.agg(*first).select(F.inline(F.array(*rows))).select(
+        "share_permille",
+        F.coalesce("at.delay_ms", F.lit(0)).cast("long").alias("delay_ms"),
+        F.coalesce(F.lit(total) - F.col("at.kept"), F.lit(0)).cast("long").alias("dropped"),
+    )
+
+
+def merge_corrections(summary: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``summary`` with corrected windows in the place of their old rows; merging twice changes nothing."""
+    untouched = summary.join(corrections, ["code", "window_start"], "left_anti")
+    return untouched.select(*summary.columns).unionByName(corrections.select(*summary.columns))
+
+
+def summary_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate every window of the published summary that lost ticks dropped as late.
+
+    The published summary is written to ``summary`` and the corrected windows, which are
+    returned with their published count, to ``corrections``. Merging them gives ``summary``
+    a new version that misses no tick.
+    """
+    out = work_dir(spark, "summary_corrections")
+    accepted = accepted_table(spark, data_dir, "summary_corrections")
+    kept = lateness.drop_late_events(accepted, "line_no", "event_ms", DELAY_MS, WINDOW_MS, _blocks(accepted))
+    published = write_and_read(summarise_windows(with_window(kept, "event_time", WINDOW)), f"{out}/summary")
+    complete = summarise_windows(with_window(accepted, "event_time", WINDOW))
+    counts = published.select("code", "window_start", F.col("n").alias("published_n"))
+    corrected = (
+        complete.join(counts, ["code", "window_start"], "left")
+        .withColumn("published_n", F.coalesce("published_n", F.lit(0).cast("long")))
+        .where("n > published_n")
+        .select("code", "window_start", "window_end", "n", "published_n", "first_time", "last_time")
+    )
+    corrected = write_and_read(corrected, f"{out}/corrections")
+    write_results(merge_corrections(published, corrected), f"{out}/summary")
+    return corrected
+
+
 # DuckDB statements of what the tick jobs return, over a view named tick_lines.
 # Fields follow the JVM split on non-word runs: trailing empty fields dropped.
 _TICK_FIELDS = r"""
@@ -227,3 +284,17 @@ TICK_REJECT_COUNTS_SQL = f"""WITH {_TICK_FIELDS}
 SELECT CASE WHEN nf < 2 THEN 'missing_time' ELSE 'bad_time' END AS reason, count(*) AS n,
   count(*) / (SELECT count(*) FROM tick_lines) AS share
 FROM p WHERE NOT (nf >= 2 AND event_ms IS NOT NULL) GROUP BY 1"""
+
+DELAYS_NEEDED_SQL = f"""WITH {_TICK_FIELDS},
+d AS (SELECT greatest(0, watermark_ms + 10000 - ws_ms - 2998) AS delay_ms FROM audit),
+k AS (SELECT delay_ms, sum(count(*)) OVER (ORDER BY delay_ms) AS kept FROM d GROUP BY delay_ms)
+SELECT CAST(share AS INTEGER) AS share_permille, coalesce(min(delay_ms), 0) AS delay_ms,
+  CAST(coalesce((SELECT count(*) FROM d) - min(kept), 0) AS BIGINT) AS dropped
+FROM (SELECT unnest([900, 950, 980, 990]) AS share)
+LEFT JOIN k ON kept * 1000 >= (SELECT count(*) FROM d) * share
+GROUP BY share"""
+
+SUMMARY_CORRECTIONS_SQL = f"""WITH {_TICK_FIELDS},
+complete AS ({_SUMMARY}, count(*) FILTER (WHERE NOT (ws_ms + 3000 - 1 <= watermark_ms)) AS published_n
+  FROM audit GROUP BY code, ws_ms)
+SELECT code, window_start, window_end, n, published_n, first_time, last_time FROM complete WHERE n > published_n"""

@@ -9,7 +9,7 @@ makes these processing-time windows reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators import ingest
@@ -25,6 +25,7 @@ SLIDING_SLIDE = "5 seconds"
 COUNT_WINDOW_ROWS = 5
 FIRE_EVERY = "5 seconds"
 LAST_N = 3
+TRENDING = 10
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +149,23 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.window_count(tokens, "token", "received_at", WINDOW)
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 10-second arrival window, the ten tokens whose count rose most since the window before.
+
+    A token's count in the window that ends where this one starts is ``prior_n``, 0 if it does
+    not occur there. Equal rises are ranked by token. The ranking is planned as a window group
+    limit, so every task passes on ten tokens per window at most.
+    """
+    by_token = Window.partitionBy("token").orderBy(WINDOW_START)
+    adjoins = F.lag(WINDOW_END).over(by_token) == F.col(WINDOW_START)
+    counts = word_counts(spark, data_dir).withColumn(
+        "prior_n", F.when(adjoins, F.lag("n").over(by_token)).otherwise(F.lit(0).cast("long"))
+    )
+    by_rise = Window.partitionBy(WINDOW_START, WINDOW_END).orderBy((F.col("n") - F.col("prior_n")).desc(), "token")
+    ranked = counts.where("n > prior_n").withColumn("rank_no", F.row_number().over(by_rise))
+    return ranked.where(F.col("rank_no") <= TRENDING).select(WINDOW_START, WINDOW_END, "rank_no", "token", "n", "prior_n")
+
+
 def sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts over 15-second arrival windows starting every 5 seconds."""
     tokens = ingest.tokenize(_lines(spark, data_dir))
@@ -267,3 +285,11 @@ w AS (SELECT token, p - k * 5000000 AS ws FROM p, (SELECT unnest([0, 1, 2]) AS k
 SELECT token, make_timestamp(ws) AS window_start, make_timestamp(ws + 15000000) AS window_end,
   count(*) AS n
 FROM w GROUP BY token, ws"""
+
+TRENDING_WORDS_SQL = f"""WITH c AS ({WORD_COUNTS_SQL}),
+r AS (
+  SELECT c.*, coalesce(p.n, 0) AS prior_n
+  FROM c LEFT JOIN c AS p ON p.token = c.token AND p.window_end = c.window_start)
+SELECT window_start, window_end,
+  row_number() OVER (PARTITION BY window_start ORDER BY n - prior_n DESC, token) AS rank_no, token, n, prior_n
+FROM r WHERE n > prior_n QUALIFY rank_no <= 10"""

@@ -73,9 +73,9 @@ def batch_path(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
 
 
-def last_batch(spark: SparkSession, path: str) -> int:
-    """The latest micro-batch with a complete result under ``path``."""
-    return max(_number(folder, BATCH_COLUMN) for folder in _complete(spark, batch_path(path, "*")))
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The latest micro-batch with a complete result under ``path``, or None."""
+    return max((_number(folder, BATCH_COLUMN) for folder in _complete(spark, batch_path(path, "*"))), default=None)
 
 
 class BatchTableWriter:
