@@ -422,7 +422,7 @@ def live_early_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     window fires twice while rows keep coming; ``fire_time`` is when the micro-batch ran.
     """
     base = work_dir(spark, "live_firing")
-    replay = _replay(spark, data_dir, "word_scores", "seq", base, chunks=4)
+    replay = _replay(spark, data_dir, "word_scores", "seq", base, chunks=6)
     out = os.path.join(base, "out")
 
     def start(streams, ckpt):

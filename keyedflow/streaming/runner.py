@@ -10,11 +10,12 @@ a restart: offsets, state, watermark and each file sink's commit log carry
 over, and no micro-batch can see half of a chunk that is still being written.
 
 ``live=True`` instead keeps the queries running with their own trigger while
-chunks arrive, for jobs whose output depends on the wall clock.
+chunks arrive at a steady pace, for jobs whose output depends on the wall clock.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyedflow.sources.replay import Replay
 
+# Seconds between two arrivals while queries keep running.
+LIVE_PACE = 5
+
 BuildWriters = Callable[[list[DataFrame], str], "DataStreamWriter | list[DataStreamWriter]"]
 
 
@@ -65,12 +69,11 @@ def run_replay(
         deliver(0)
         queries = [w.start() for w in writers()]
         try:
-            for q in queries:
-                q.processAllAvailable()
             for index in range(1, chunks):
+                time.sleep(LIVE_PACE)
                 deliver(index)
-                for q in queries:
-                    q.processAllAvailable()
+            for q in queries:
+                q.processAllAvailable()
         finally:
             _finish(queries, progress)
         return progress
