@@ -8,7 +8,9 @@ of names and numbers, is found too.
 
 Every document and item that share a window are then compared word by word at
 the offset where they do. A re-parameterised copy replaces each number or name by the
-same other one throughout, so the slot values must map one to one. Overlaps shorter than ``min_words``, or than the item if that is
+same other one throughout, so the slot values must map one to one. Where they do not,
+the values that break the rule count as altered words, and the longest stretch without
+one is the overlap. Overlaps shorter than ``min_words``, or than the item if that is
 shorter, are chance and are left out.
 """
 
@@ -167,7 +169,14 @@ def overlap(doc: tuple[np.ndarray, np.ndarray], item: tuple[np.ndarray, np.ndarr
     for part in [covered]:
         if not _altered(old[part & slot], new[part & slot]).any():
             return int(part.sum()), bool(same[part].all())
-    return 0, False
+    at = np.flatnonzero(covered & slot)
+    alike[at[_altered(old[at], new[at])]] = False
+    edges = np.flatnonzero(np.diff(_covered(alike, same, size) & alike, prepend=False, append=False))
+    if not len(edges):
+        return 0, False
+    longest = np.argmax(edges[1::2] - edges[::2])
+    start, end = edges[2 * longest], edges[2 * longest + 1]
+    return int(end - start), bool(same[start:end].all())
 
 
 def _compared(batches):

@@ -24,3 +24,11 @@ def test_copies_in_any_letter_case_are_found(spark):
     texts = [FILLER + change(item) + " " + FILLER for item in (STORY, other) for change in (str.upper, str.lower, str.title)]
     got = leaks(spark, texts, [STORY, other])
     assert got == {(i, i // 3): (len((STORY, other)[i // 3].split()), True) for i in range(6)}
+
+
+def test_one_altered_slot_does_not_hide_a_copy(spark):
+    altered = STORY.replace("whether Peter", "whether Oscar")
+    renamed = STORY.replace("Peter", "Oscar").replace("14", "25").replace("Monday", "Friday")
+    got = leaks(spark, [altered, renamed, STORY[:40]], [STORY])
+    assert set(got) == {(0, 0), (1, 0)}
+    assert got[0, 0] == (STORY.split().index("Peter", 6), True) and got[1, 0] == (len(STORY.split()), False)
