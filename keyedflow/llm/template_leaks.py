@@ -4,7 +4,7 @@ Texts are reduced to templates: words lose punctuation and case, while numbers,
 capitalised names and units after numbers become typed placeholders. Windows of
 consecutive words are hash-joined between benchmark and documents, once as
 templates and once as plain words, so that a copy in any letter case, or one made
-of names and numbers, is found too.
+of names and numbers, is found too. An item of fewer than eight words is one window.
 
 Every document and item that share a window are then compared word by word at
 the offset where they do. A re-parameterised copy replaces each number or name by the
@@ -73,10 +73,10 @@ def template(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _seeds(text: bytes, sizes: list[int] | None, find) -> tuple[int, np.ndarray, np.ndarray]:
     """Window size, hashes and positions of the template and plain windows that ``find`` selects.
 
-    Without ``sizes`` the text is an item.
+    Without ``sizes`` the text is an item, with windows of its own length if that is below ``WINDOW``.
     """
     symbols, plain = template(text)
-    own = WINDOW
+    own = min(WINDOW, len(symbols))
     slots = np.append(0, np.cumsum(symbols < 4))
     hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for size in sizes or [own]:
@@ -166,7 +166,8 @@ def overlap(doc: tuple[np.ndarray, np.ndarray], item: tuple[np.ndarray, np.ndarr
     covered = _covered(alike, same, size)
     if not covered.any():
         return 0, False
-    for part in [covered]:
+    # In a copy of the whole item, stretches of mere placeholders count too.
+    for part in [alike, covered] if high - low == n and alike.all() else [covered]:
         if not _altered(old[part & slot], new[part & slot]).any():
             return int(part.sum()), bool(same[part].all())
     at = np.flatnonzero(covered & slot)

@@ -32,3 +32,15 @@ def test_one_altered_slot_does_not_hide_a_copy(spark):
     got = leaks(spark, [altered, renamed, STORY[:40]], [STORY])
     assert set(got) == {(0, 0), (1, 0)}
     assert got[0, 0] == (STORY.split().index("Peter", 6), True) and got[1, 0] == (len(STORY.split()), False)
+
+
+def test_short_items_and_items_of_names_and_numbers_are_found(spark):
+    numbers = "12 15 18 21 24 27 30 33 36 39 42 45 48 51"
+    names = "Anna Berta Clara Dora Emma Frieda Greta Hanna Ida Jana"
+    dense = "Anna Berta 12 Clara 15 shared the cake evenly today"
+    short = "Which river crosses Vienna?"
+    items = [numbers, names, dense, short]
+    texts = [FILLER + item + " " + FILLER for item in items]
+    changed = FILLER + "Paula Rita 13 Sara 17 shared the cake evenly today"
+    got = leaks(spark, [*texts, changed, "which river crosses a town", numbers.replace("1", "7")], items)
+    assert got == {(i, i): (len(item.split()), True) for i, item in enumerate(items)} | {(4, 2): (10, False)}
