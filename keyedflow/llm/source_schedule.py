@@ -1,8 +1,9 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mixture is a row of slots, each for one block of words. Slot ``i`` looks at
+The mixture is a row of slots, each for one block of words. Blocks of small sources
+are smaller, so that every source has many. Slot ``i`` looks at
 the point ``i * golden ratio`` modulo 1 on the line on which every source owns a
-stretch as long as its target share; the source it lands in fills the slot. The
+stretch as long as its share of the slots; the source it lands in fills the slot. The
 points spread so evenly that every source comes close to its share in every
 part of the mixture, not only at the end.
 
@@ -27,18 +28,19 @@ WEIGHTS = (3, 1, 2)
 #: Slots of a mixture whose blocks would otherwise exceed MAX_BLOCK_WORDS are more.
 SLOTS = 1 << 16
 MAX_BLOCK_WORDS = 1 << 20
+#: Blocks that even the smallest source's target consists of.
+MIN_BLOCKS = 1 << 10
 RANGES = 1 << 10
 
 
 def source_targets(
     sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, max_repeats: int = 2
 ) -> DataFrame:
-    """Targets of sources (columns source, source_size): adds ``place``, ``target`` and ``low``, ``high``.
+    """Targets of sources (columns source, source_size): adds ``place`` and ``target``.
 
     Sources in code-point order, null last, weigh ``weights`` in turn and share
     ``share`` times all words. No target exceeds ``max_repeats`` times its
-    source; what is cut off goes to the other sources by weight. ``low`` and
-    ``high`` bound the source's stretch of the line from 0 to 1.
+    source; what is cut off goes to the other sources by weight.
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     ranked = sizes.withColumn("place", F.row_number().over(order) - 1)
@@ -54,25 +56,38 @@ def source_targets(
     rate = F.min(F.when(F.col("rate") * F.col("weight") < F.col("limit"), F.struct(F.col("limit") / F.col("weight"), "place", "rate")))
     ranked = ranked.withColumn("rate", rate.over(everything)["rate"])
     ranked = ranked.withColumn("target", F.least("limit", F.coalesce(F.col("rate") * F.col("weight"), "limit")))
-    line = Window.orderBy("place")
-    total = F.nullif(F.sum("target").over(everything), F.lit(0.0))
-    high = F.sum("target").over(line) / total
-    return ranked.select("source", "place", "source_size", "target", (high - F.col("target") / total).alias("low"), high.alias("high"))
+    return ranked.select("source", "place", "source_size", "target")
 
 
-def schedule(targets: DataFrame, block_words: int, max_repeats: int = 2) -> DataFrame:
+def source_blocks(targets: DataFrame, block_words: int) -> DataFrame:
+    """Adds each source's blocks of at most ``block_words`` words, and its stretch of the line from 0 to 1.
+
+    ``units`` is the number of units a word is counted as, above 1 where a target has fewer
+    words than ``MIN_BLOCKS``. ``block_units`` is the size of a block, ``slots`` the number of
+    blocks in the target; ``low`` and ``high`` bound the stretch.
+    """
+    units = F.ceil(MIN_BLOCKS / F.greatest("target", F.lit(1.0)))
+    block = F.greatest(F.lit(1), F.floor(F.least(F.lit(float(block_words)), F.col("target") / MIN_BLOCKS)))
+    sized = targets.withColumn("units", units).withColumn("block_units", block)
+    sized = sized.withColumn("slots", F.col("target") * F.col("units") / F.col("block_units"))
+    total = F.nullif(F.sum("slots").over(Window.partitionBy()), F.lit(0.0))
+    high = F.sum("slots").over(Window.orderBy("place")) / total
+    return sized.withColumn("high", high).withColumn("low", F.col("high") - F.col("slots") / total)
+
+
+def schedule(sources: DataFrame, max_repeats: int = 2) -> DataFrame:
     """The mixture: ``slot``, ``place`` of its source, ``block`` taken and ``turn`` (0 for the first time)."""
-    spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0
-    slots = spark.range(round(total / block_words)).withColumnRenamed("id", "slot")
+    spark = sources.sparkSession
+    total = sources.agg(F.sum("slots")).first()[0] or 0
+    slots = spark.range(round(total)).withColumnRenamed("id", "slot")
     point = (F.col("slot") + 0.5) * GOLDEN
     slots = slots.withColumn("point", point - F.floor(point))
     owner = (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high"))
-    owned = slots.join(targets.select("place", "source_size", "low", "high"), owner)
+    blocks = F.ceil(F.col("source_size") * F.col("units") / F.col("block_units")).alias("blocks")
+    owned = slots.join(sources.select("place", blocks, "low", "high"), owner)
     nth = F.row_number().over(Window.partitionBy("place").orderBy("slot")) - 1
-    blocks = F.ceil(F.col("source_size") / block_words)
     taken = owned.withColumn("nth", nth).select(
-        "slot", "place", F.expr(f"nth % ceil(source_size / {block_words})").alias("block"), F.floor(F.col("nth") / blocks).alias("turn")
+        "slot", "place", (F.col("nth") % F.col("blocks")).alias("block"), F.floor(F.col("nth") / F.col("blocks")).alias("turn")
     )
     return taken.where(F.col("turn") < max_repeats)
 
@@ -112,14 +127,18 @@ def mix_sources(
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = staged(source_targets(sizes, weights, share, max_repeats), "source-targets")
     words = targets.agg(F.sum("target")).first()[0] or 0
-    block_words = max(1, min(MAX_BLOCK_WORDS, round(words / SLOTS)))
-    times = schedule(targets, block_words, max_repeats).groupBy("place", "block").agg(F.count("*").alias("times"))
-    named = targets.select(F.col("source").alias("s"), "place", "source_size", "target")
+    sources = source_blocks(targets, max(1, min(MAX_BLOCK_WORDS, round(words / SLOTS))))
+    times = schedule(sources, max_repeats).groupBy("place", "block").agg(F.count("*").alias("times"))
+    named = sources.select(F.col("source").alias("s"), "place", "source_size", "target", "units", "block_units")
     rows = rows.join(named, rows["source"].eqNullSafe(named["s"])).drop("s", "source")
-    first, last = (F.floor(x / block_words) for x in (F.col("start"), F.col("start") + F.col("size") - 1))
-    pieces = rows.where("size > 0").select("row", "place", "size", "start", F.explode(F.sequence(first, last)).alias("block"))
-    inside = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size")) - F.greatest(F.col("block") * block_words, "start")
-    taken = pieces.join(times, ["place", "block"]).groupBy("row").agg(F.sum(inside * F.col("times")).alias("taken"))
+    begin, end, block_units = F.col("start") * F.col("units"), (F.col("start") + F.col("size")) * F.col("units"), F.col("block_units")
+    blocks = F.sequence(F.floor(begin / block_units), F.floor((end - 1) / block_units))
+    pieces = rows.where("size > 0").select(
+        "row", "place", "units", "block_units", begin.alias("begin"), end.alias("end"), F.explode(blocks).alias("block")
+    )
+    inside = F.least((F.col("block") + 1) * block_units, "end") - F.greatest(F.col("block") * block_units, "begin")
+    taken = pieces.join(times, ["place", "block"]).groupBy("row", "units").agg(F.sum(inside * F.col("times")).alias("sum"))
+    taken = taken.select("row", F.round(F.col("sum") / F.col("units")).alias("taken"))
     return rows.join(taken, "row", "left").select(
         "kept.*", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
