@@ -210,8 +210,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row per document: doc_id, text_hash, fp and component_id.
+    """One row per document: doc_id, text_hash, fp, component and component_id.
 
+    ``component`` is a fingerprint of the class and belongs to no other class.
     ``component_id`` is the smallest doc_id among all documents reachable over
     links. Null and empty texts have fingerprint zero and are linked like any
     other; null doc_ids never name a class unless all its members lack one.
@@ -226,8 +227,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
         "component", F.coalesce("component", "fp")
     )
     names = classed.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = classed.join(names, "component").select("fp", "component_id")
-    return fps.join(labels, "fp").select("doc_id", "text_hash", "fp", "component_id")
+    labels = classed.join(names, "component").select("fp", "component", "component_id")
+    return fps.join(labels, "fp").select("doc_id", "text_hash", "fp", "component", "component_id")
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:
@@ -244,7 +245,7 @@ def one_per_class(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    kept = classes.groupBy("component_id").agg(F.min(row).alias("k")).select("k.doc_id", "k.text_hash")
+    kept = classes.groupBy("component").agg(F.min(row).alias("k")).select("k.doc_id", "k.text_hash")
     kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
     own, rank = free_name(docs, "own_hash"), free_name(docs, "copy")
     hashed = docs.withColumn(own, F.xxhash64("text"))
