@@ -1,6 +1,7 @@
 """Fingerprint documents by closed syncmers and compare fingerprints by position.
 
-A text's words are hashed. Three consecutive words are a closed syncmer if the
+A text's words are hashed. Scripts written without blanks and over-long words count
+character by character, as do texts of fewer than three words. Three consecutive words are a closed syncmer if the
 word with the smallest hash is the first or the last of them. Whether they are
 depends on nothing around them, so an edit elsewhere neither adds nor removes an
 anchor. A fingerprint holds
@@ -24,7 +25,10 @@ ANCHORS = 32
 #: Words by which an anchor may have moved against the others.
 DRIFT = 50
 MAX_RANGES = 1 << 12
+#: Code points above which a word is taken apart.
+LONG_WORD = 32
 _SPACE = r"[\x20\x09-\x0D]+"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,14 +36,28 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
+def _units(text: Column) -> Column:
+    """The words of a text, or its characters where words are not told apart by blanks."""
+    split = lambda x: F.array_remove(F.split(x, _SPACE, -1), "")
+    characters = lambda x: F.array_remove(F.split(x, "", -1), "")
+    short = lambda w: F.when(F.length(w) > LONG_WORD, characters(w)).otherwise(F.array(w))
+    apart = lambda words: F.when(F.exists(words, lambda w: F.length(w) > LONG_WORD), F.flatten(F.transform(words, short))).otherwise(words)
+    return _let(
+        split(text),
+        lambda words: F.when(F.size(words) < WORDS, characters(F.regexp_replace(text, _SPACE, "")))
+        .when(text.rlike(_UNSPACED), _let(split(F.regexp_replace(text, f"({_UNSPACED})", " $1 ")), apart))
+        .otherwise(apart(words)),
+    )
+
+
 def syncmer_fingerprint(text: str | Column) -> Column:
     """Struct of ``hashes`` (ascending) and ``places`` (1 for the text's first word) of a text's anchors.
 
-    A text of fewer than three words has its single words as anchors; null and
+    A text of fewer than three characters has its single characters as anchors; null and
     empty texts have none.
     """
     column = F.col(text) if isinstance(text, str) else text
-    tokens = F.array_remove(F.split(F.coalesce(column, F.lit("")), _SPACE, -1), "")
+    tokens = _let(F.coalesce(column, F.lit("")), _units)
 
     def anchor(words: Column, first: Column, i: Column) -> Column:
         inner, last = F.get(words, i + 1), F.get(words, i + 2)
