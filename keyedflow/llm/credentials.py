@@ -6,7 +6,7 @@ token). Weak candidates are common in harmless text: ``login`` names, ``blob``
 tokens of mixed characters and ``endpoint`` addresses. A weak candidate is
 reported only when a complementary part lies within its scope, the
 ``scope_chars`` code points around it: a login needs a secret, a blob needs an
-identifier, an endpoint needs a secret. Parts are matched by an interval join on
+identifier or an endpoint, an endpoint needs a secret. Parts are matched by an interval join on
 scope-sized blocks of the text, so one part meets only its neighbours.
 
 Everything runs as Spark SQL expressions and joins; only spans are shuffled, never texts.
@@ -32,7 +32,7 @@ PARTS = (
     ("access", r"AKIA[A-Z0-9]{16,}", "identifier"),
     ("hex", r"[0-9a-f]{24,}", "secret"),
     ("login", r"(?i:user(?:_?name)?|login|client_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9._@-]{3,}", "identifier"),
-    ("blob", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,64}(?![A-Za-z0-9+/])", "secret"),
+    ("blob", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}", "secret"),
     ("endpoint", r"[a-z][a-z0-9+]{1,15}://[^\x20\x09-\x0D\"'<>]+", "endpoint"),
 )
 KINDS = tuple(kind for kind, _, _ in PARTS)
@@ -84,10 +84,10 @@ def _linked(parts: DataFrame, scope_chars: int) -> DataFrame:
     strong = len(STRONG)
     role = F.element_at(F.array(*(F.lit(role) for _, _, role in PARTS)), F.col("span.rank") + 1)
     rows = parts.select("row", F.explode("spans").alias("span")).withColumn("role", role)
-    wanted = F.when(F.col("role") == "secret", "identifier").otherwise("secret")
+    wanted = F.when(F.col("role") == "secret", F.array(F.lit("identifier"), F.lit("endpoint"))).otherwise(F.array(F.lit("secret")))
     block = F.floor(F.col("span.start") / scope_chars)
-    weak = rows.where(F.col("span.rank") >= strong).select(
-        "row", "span", wanted.alias("role"), F.explode(F.array(block - 1, block, block + 1)).alias("block")
+    weak = rows.where(F.col("span.rank") >= strong).select("row", "span", F.explode(wanted).alias("role")).select(
+        "row", "span", "role", F.explode(F.array(block - 1, block, block + 1)).alias("block")
     )
     near = rows.select("row", "role", block.alias("block"), F.col("span.start").alias("at"))
     found = weak.join(near, ["row", "role", "block"]).where(F.abs(F.col("span.start") - F.col("at")) <= scope_chars)
