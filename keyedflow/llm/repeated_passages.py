@@ -51,7 +51,8 @@ def recompress(symbols: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, n
     start = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1])[:n])
     length = np.diff(np.append(start, n))
     run = length > 1
-    low, high = start - run, start + length + run
+    # Where a run ends, and whether a symbol is a run at all, depends on both neighbours.
+    low, high = start - 1, start + length + 1
     names = np.where(run, mix(symbols[start] + length.astype(np.uint64)), symbols[start])
     for i in range(rounds):
         left = (mix(names + np.uint64(i)) & np.uint64(1)).astype(bool)
