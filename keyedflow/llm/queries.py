@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedflow.llm import (
+    collocations,
     credentials,
     language_models,
     personal_data,
+    prefix_trie,
     repeated_passages,
     resharding,
     simhash,
@@ -68,3 +70,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Syncmer fingerprints of every document and of an edited version, compared."""
     return syncmers.edit_report(table(spark, data_dir, "documents"))
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def share_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which beginnings conversations share when each hundred opens alike, and what sharing saves."""
+    return prefix_trie.spliced_conversation_trie(table(spark, data_dir, "conversations"))
