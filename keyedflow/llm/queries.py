@@ -16,6 +16,7 @@ from keyedflow.llm import (
     source_schedule,
     syncmers,
     template_leaks,
+    toxicity,
     url_cascade,
 )
 from keyedflow.llm.corpus import table
@@ -80,3 +81,8 @@ def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which beginnings conversations share when each hundred opens alike, and what sharing saves."""
     return prefix_trie.spliced_conversation_trie(table(spark, data_dir, "conversations"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels that are not held out."""
+    return toxicity.toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
