@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -33,7 +33,7 @@ from keyedflow.llm.word_hashes import mix, window_hashes, words
 
 UNDETERMINED = "und"
 #: Phrases in one trie; a trie of that many takes some 50 MB.
-PHRASES_PER_TRIE = 1_000_000
+PHRASES_PER_TRIE = 500_000
 #: Hash sums that a task holds before it passes them on.
 HELD_SUMS = 1 << 21
 
@@ -169,19 +169,17 @@ def _candidates(docs: DataFrame, possible: list[DataFrame], filters: list) -> Da
 
     found = docs.mapInPandas(spelled, "lang string, phrase string, size int, hash long").distinct()
     hashes = [t.select(F.lit(i + 1).alias("size"), F.col("phrase").alias("hash")) for i, t in enumerate(possible)]
-    known = hashes[0]
-    for more in hashes[1:]:
-        known = known.unionByName(more)
-    exact = found.join(known, ["size", "hash"], "left_semi")
+    exact = found.join(reduce(DataFrame.unionByName, hashes), ["size", "hash"], "left_semi")
     return staged(exact.select("lang", "phrase", "size", F.monotonically_increasing_id().alias("no")), "candidates")
 
 
 @dataclass
 class PhraseTrie:
-    """Phrases over an alphabet of words; ``number`` gives the phrase that a state stands for, or -1."""
+    """Phrases over an alphabet of words; phrase ``number[i]`` ends in ``state[i]`` of the trie."""
 
     alphabet: np.ndarray
     trie: DoubleArray
+    state: np.ndarray
     number: np.ndarray
 
     def count(self, texts: list[Text], longest: int) -> np.ndarray:
@@ -197,12 +195,12 @@ class PhraseTrie:
             at, state = at[state > 0], state[state > 0]
             reached.append(state)
             at, state = at[~last[at]] + 1, state[~last[at]]
-        return np.bincount(np.concatenate(reached), minlength=len(self.number))
+        return np.bincount(np.concatenate(reached), minlength=len(self.trie.base))
 
 
 def phrase_trie(phrases: pd.DataFrame) -> PhraseTrie:
     """Build the trie of the rows lang, phrase (words joined by blanks), size and no."""
-    spelled = np.zeros((len(phrases), max(phrases["size"].max(), 1)), np.uint64)
+    spelled = np.zeros((len(phrases), phrases["size"].max()), np.uint64)
     rows = np.arange(len(phrases))
     for language in phrases["lang"].unique():
         own = rows[phrases["lang"] == language]
@@ -213,34 +211,50 @@ def phrase_trie(phrases: pd.DataFrame) -> PhraseTrie:
     used = np.arange(spelled.shape[1]) < phrases["size"].to_numpy()[:, None]
     alphabet = np.unique(spelled[used])
     trie, states = build(np.where(used, np.searchsorted(alphabet, spelled), -1), len(alphabet))
-    number = np.full(len(trie.base), -1, np.int64)
-    number[states] = phrases["no"].to_numpy()
-    return PhraseTrie(alphabet, trie, number)
+    return PhraseTrie(alphabet, trie, states, phrases["no"].to_numpy())
+
+
+def _built(phrases: DataFrame) -> PhraseTrie | None:
+    """The trie of ``phrases``, which share one value of ``trie``, built by a task; None for none."""
+
+    def arrays(rows: pd.DataFrame) -> pd.DataFrame:
+        made = phrase_trie(rows)
+        parts = (made.alphabet, made.trie.base, made.trie.check, made.state, made.number)
+        return pd.DataFrame([(made.trie.radix, *(part.tobytes() for part in parts))])
+
+    schema = "radix int, alphabet binary, base binary, check binary, state binary, number binary"
+    row = phrases.groupBy("trie").applyInPandas(arrays, schema).first()
+    if row is None:
+        return None
+    trie = DoubleArray(np.frombuffer(row["base"], np.int32), np.frombuffer(row["check"], np.int32), row["radix"])
+    ends = np.frombuffer(row["state"], np.int64), np.frombuffer(row["number"], np.int64)
+    return PhraseTrie(np.frombuffer(row["alphabet"], np.uint64), trie, *ends)
 
 
 def _counted(docs: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
     """Occurrences ``a`` of every candidate, by its number; one pass over the text per trie."""
     tries = max(1, -(-candidates.count() // PHRASES_PER_TRIE))
-    dealt = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-    counts = None
+    dealt = candidates.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)))
+    counts = []
     for i in range(tries):
-        phrases = candidates.where(dealt == i).toPandas()
-        shared = docs.sparkSession.sparkContext.broadcast(phrase_trie(phrases) if len(phrases) else None)
+        shared = docs.sparkSession.sparkContext.broadcast(_built(dealt.where(F.col("trie") == i)))
 
         def count(batches, shared=shared):
             known = shared.value
             if known is not None:
-                total = np.zeros(len(known.number), np.int64)
+                total = np.zeros(len(known.trie.base), np.int64)
                 for batch in batches:
                     texts = [text for _, text in _by_language(batch)]
                     if texts:
                         total += known.count(texts, longest)
-                hit = np.flatnonzero((total > 0) & (known.number >= 0))
-                yield pd.DataFrame({"no": known.number[hit], "n": total[hit]})
-
-        part = docs.mapInPandas(count, "no long, n long")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts.groupBy("no").agg(F.sum("n").alias("a"))
+                hits = total[known.state]
+                yield pd.DataFrame({"no": known.number[hits > 0], "n": hits[hits > 0]})
+
+        summed = docs.mapInPandas(count, "no long, n long").groupBy("no").agg(F.sum("n").alias("a"))
+        counts.append(staged(summed, "trie-counts"))
+        # Written counts need their trie no more, so only one is held at a time.
+        shared.destroy()
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _word_totals(docs: DataFrame) -> DataFrame:

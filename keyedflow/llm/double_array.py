@@ -14,7 +14,10 @@ import numpy as np
 
 @dataclass
 class DoubleArray:
-    """States are slots; 0 is the root, and also what a step without a child returns."""
+    """States are slots; 0 is the root, and also what a step without a child returns.
+
+    Both arrays hold 32-bit numbers.
+    """
 
     base: np.ndarray
     check: np.ndarray
@@ -94,7 +97,7 @@ def build(phrases: np.ndarray, words: int) -> tuple[DoubleArray, np.ndarray]:
     place = _place(parent, digit, nodes, radix)
     slot = np.concatenate(([0], place[parent] + digit))
     size = int(max(slot.max(), place.max())) + radix + 1
-    base, check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
+    base, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
     base[slot] = place
     check[slot[1:]] = slot[parent]
     return DoubleArray(base, check, radix), slot[node]
