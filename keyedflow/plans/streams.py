@@ -40,7 +40,9 @@ from keyedflow.sources.sinks import (
     write_results,
 )
 from keyedflow.sources.tables import SCHEMAS, read_table
+from keyedflow.sources.topic import decode_topic_records
 from keyedflow.streaming import stateful
+from keyedflow.streaming.buffers import pending_rows, stream_buffered_batches, stream_clock_firings
 from keyedflow.streaming.expiring import ExpiringTotals
 from keyedflow.streaming.runner import run_replay
 from keyedflow.streaming.windows import WindowFolds, latest_reports, stream_window_apply
@@ -49,6 +51,9 @@ CHUNKS = 4
 TICK_WINDOW = "3 seconds"
 TICK_DELAY = "10 seconds"
 WORD_WINDOW = "10 seconds"
+WORD_WINDOW_MS = 10_000
+FIRE_EVERY = "5 seconds"
+FIRE_EVERY_MS = 5_000
 PERSON_WINDOW = "3 seconds"
 COUNT_WINDOW_ROWS = 5
 LAST_N = 3
@@ -417,22 +422,21 @@ def live_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_early_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 5 s of wall-clock time, the running sum of each open 10-second window.
 
-    Windows follow the clock at which rows are processed. In update mode with a 5-second
-    trigger, each firing reports the windows that changed, without purging, so a
-    window fires twice while rows keep coming; ``fire_time`` is when the micro-batch ran.
+    Windows follow the clock at which rows are processed. Each fires twice, at its middle
+    and at its end, whether or not new rows came in between.
     """
     base = work_dir(spark, "live_firing")
-    replay = _replay(spark, data_dir, "word_scores", "seq", base, chunks=6)
+    replay = _replay(spark, data_dir, "word_scores", "seq", base)
     out = os.path.join(base, "out")
+    schema = "word string, window_start timestamp, window_end timestamp, fire_time timestamp, total long"
 
     def start(streams, ckpt):
-        stamped = streams[0].withColumn("processed_at", F.current_timestamp())
-        sums = win.window_sum(stamped, "word", "processed_at", WORD_WINDOW, "score")
-        fired = sums.withColumn("fire_time", F.current_timestamp())
-        return _batch_sink(fired, out, ckpt, "q", trigger=CHECKPOINT_EVERY)
+        fired = stream_clock_firings(streams[0], "word", "score", WORD_WINDOW_MS, FIRE_EVERY_MS)
+        return _file_sink(fired, out, ckpt, "q", trigger=FIRE_EVERY)
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"), live=True)
-    return read_batches(spark, out).select("word", "window_start", "window_end", "fire_time", "total", "batch_id")
+    # The last window closes within its length; its firing takes up to one more micro-batch.
+    run_replay(spark, replay, start, os.path.join(base, "ckpt"), live=True, linger=2 * WORD_WINDOW_MS / 1000)
+    return spark.read.schema(schema).parquet(out)
 
 
 # --- Sales from a topic -------------------------------------------------------------
@@ -442,17 +446,21 @@ def _sales_replay(spark, data_dir, base) -> Replay:
     return _replay(spark, data_dir, "sales_log", "published_at", base)
 
 
-def checkpointed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running amount total per key for each accepted sale, on a restarted stream.
+def _topic_replay(records: DataFrame, base: str, chunks: int = CHUNKS) -> Replay:
+    """Broker records (binary value, partition, offset, timestamp) as they were published."""
+    return Replay(records, "timestamp", os.path.join(base, "landing_topic"), chunks)
+
 
-    Records are ordered by broker time, partition and offset; bad records go to
-    a quarantine sink. The query checkpoints state and offsets at every
-    micro-batch (with a 5-second trigger when it runs continuously) and here is
-    stopped and restarted from its checkpoint at every arrival; the file sink's
-    commit log makes the output exactly once.
+def checkpointed_totals(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Running amount total per key for each accepted sale of a topic, on a restarted stream.
+
+    ``records`` are broker records with UTF-8 values. Sales are ordered by broker time,
+    partition and offset; bad records go to a quarantine sink. State and offsets are
+    checkpointed with a micro-batch every 5 seconds. The queries stop and restart from
+    their checkpoints with every arrival, and the file sinks' commit logs keep each row once.
     """
+    configure(spark)
     base = work_dir(spark, "sales_totals")
-    replay = _sales_replay(spark, data_dir, base)
     out, rejects = os.path.join(base, "totals"), os.path.join(base, "rejects")
     schema = (
         "partition int, offset long, published_at timestamp, key string, amount int, "
@@ -460,24 +468,39 @@ def checkpointed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def start(streams, ckpt):
-        sales = ingest.parse_sales_lines(streams[0])
-        res = stateful.stream_running(
-            sales,
-            ["key"],
-            SALES_ORDER,
-            "amount",
-            ["partition", "offset", "published_at", "key", "amount"],
-            schema,
-        )
+        decoded = decode_topic_records(streams[0])
+        sales = ingest.parse_sales_lines(decoded)
+        columns = ["partition", "offset", "published_at", "key", "amount"]
+        totals = stateful.stream_running(sales, ["key"], SALES_ORDER, "amount", columns, schema)
         return [
-            _file_sink(res, out, ckpt, "totals", CHECKPOINT_EVERY),
-            _file_sink(ingest.sales_line_rejects(streams[0]), rejects, ckpt, "rejects", CHECKPOINT_EVERY),
+            _file_sink(totals, out, ckpt, "totals", CHECKPOINT_EVERY),
+            _file_sink(ingest.sales_line_rejects(decoded), rejects, ckpt, "rejects", CHECKPOINT_EVERY),
         ]
 
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
-    return spark.read.schema(schema).parquet(out).select(
-        "partition", "offset", "key", "amount", F.col("total").cast("long")
-    )
+    run_replay(spark, _topic_replay(records, base, chunks=2), start, os.path.join(base, "ckpt"), own_trigger=True)
+    return spark.read.schema(schema).parquet(out).select("partition", "offset", "key", "amount", "total")
+
+
+def buffered_sales(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Accepted sales of a topic, released in groups of 3 per partition, on a restarted stream.
+
+    ``records`` are broker records with UTF-8 values. Each partition's incomplete group waits
+    in the checkpointed state and is restored after each restart; it is never released short.
+    Returns the released rows and, marked ``pending``, those that the last checkpoint holds.
+    """
+    configure(spark)
+    base = work_dir(spark, "sales_release")
+    out, checkpoint = os.path.join(base, "released"), os.path.join(base, "ckpt")
+
+    def start(streams, ckpt):
+        sales = ingest.parse_sales_lines(decode_topic_records(streams[0]))
+        released = stream_buffered_batches(sales, "partition", "offset", FLUSH_SIZE, ["key", "amount"])
+        return _file_sink(released, out, ckpt, "release")
+
+    run_replay(spark, _topic_replay(records, base), start, checkpoint)
+    released = spark.read.schema("partition int, offset long, key string, amount int, flush_id long").parquet(out)
+    waiting = pending_rows(spark, os.path.join(checkpoint, "release"))
+    return released.withColumn("pending", F.lit(False)).unionByName(waiting.withColumn("pending", F.lit(True)))
 
 
 def approved_refunds(spark: SparkSession, data_dir: str) -> DataFrame:

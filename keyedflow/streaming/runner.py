@@ -9,6 +9,9 @@ starts them again from the same checkpoint, so every chunk after the first is
 a restart: offsets, state, watermark and each file sink's commit log carry
 over, and no micro-batch can see half of a chunk that is still being written.
 
+With ``own_trigger=True`` each of these runs keeps the trigger that its writer asks
+for, say a micro-batch and checkpoint every few seconds, until all rows are read.
+
 ``live=True`` instead keeps the queries running with their own trigger while
 chunks arrive at a steady pace, for jobs whose output depends on the wall clock.
 """
@@ -47,10 +50,14 @@ def run_replay(
     build: BuildWriters,
     checkpoint: str,
     live: bool = False,
+    own_trigger: bool = False,
+    linger: float | None = None,
 ) -> list[dict]:
     """Deliver every chunk and bring the queries up to date after each one.
 
-    ``build(streams, checkpoint)`` receives one landing stream per replay.
+    ``build(streams, checkpoint)`` receives one landing stream per replay. Live queries
+    stop once they have read all rows, or ``linger`` seconds after the last arrival, for
+    those that also act without new rows and so are never done.
     Returns the progress reports of all runs, oldest first.
     """
     replays = [replays] if isinstance(replays, Replay) else list(replays)
@@ -72,18 +79,21 @@ def run_replay(
             for index in range(1, chunks):
                 time.sleep(LIVE_PACE)
                 deliver(index)
-            for q in queries:
-                q.processAllAvailable()
+            if linger is not None:
+                time.sleep(linger)
+            else:
+                for q in queries:
+                    q.processAllAvailable()
         finally:
             _finish(queries, progress)
         return progress
 
     for index in range(chunks):
         deliver(index)
-        queries = [w.trigger(availableNow=True).start() for w in writers()]
+        queries = [w.start() if own_trigger else w.trigger(availableNow=True).start() for w in writers()]
         try:
             for q in queries:
-                q.awaitTermination()
+                q.processAllAvailable() if own_trigger else q.awaitTermination()
         finally:
             _finish(queries, progress)
     return progress

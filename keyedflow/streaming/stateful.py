@@ -22,8 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyedflow.streaming.exact import integer_columns, restored, with_marked_nulls
+
 _INT64_MAX = np.iinfo(np.int64).max
 MISSING = "__missing"
+# Rows that a task of the last-n product holds before it passes them on.
+HELD_ROWS = 200_000
 
 
 def _check_range(base: int, values: np.ndarray) -> None:
@@ -33,6 +37,11 @@ def _check_range(base: int, values: np.ndarray) -> None:
         raise OverflowError("running total out of the 64-bit range")
 
 
+def _with_marked_value(stream: DataFrame, value: str) -> DataFrame:
+    """Nulls of ``value`` as zeros and marked: pandas would turn the column into floats and round large values."""
+    return stream.withColumn(MISSING, F.col(value).isNull()).withColumn(value, F.coalesce(value, F.lit(0)).cast("long"))
+
+
 RUNNING_STATE = "total long, least long, last_ms long, ttl_total long, seen boolean"
 
 
@@ -143,9 +152,7 @@ def stream_running(
     if release_expired and ttl_ms is None:
         raise ValueError("releasing expired state needs ttl_ms")
     timeout = GroupStateTimeout.EventTimeTimeout if release_expired else GroupStateTimeout.NoTimeout
-    # pandas would turn an integer column with nulls into floats and round large values.
-    flagged = stream.withColumn(MISSING, F.col(value).isNull()).withColumn(value, F.coalesce(value, F.lit(0).cast("long")))
-    return flagged.groupBy(*keys).applyInPandasWithState(
+    return _with_marked_value(stream, value).groupBy(*keys).applyInPandasWithState(
         running_step(keys, order, value, time_ms, ttl_ms, out_cols, release_expired),
         outputStructType=out_schema,
         stateStructType=RUNNING_STATE,
@@ -158,7 +165,8 @@ def count_group_step(order: str, value: str, n: int, keys: list[str]):
     """A state step emitting each complete group of ``n`` consecutive rows of a key.
 
     State holds the open group: its number, row count, first and last order
-    and partial sum (null while every value so far is null).
+    and partial sum (null while every value so far is null). Groups are summed
+    over the arrays of a micro-batch, without a step per row.
     """
 
     def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -166,24 +174,33 @@ def count_group_step(order: str, value: str, n: int, keys: list[str]):
         if pdf.empty:
             return
         pdf = pdf.sort_values(order, kind="stable")
-        if state.exists:
-            group_no, count, first, last, total = state.get
-        else:
-            group_no, count, first, last, total = 0, 0, None, None, None
-        rows = []
-        for o, v in zip(pdf[order].to_numpy(), pdf[value].to_numpy()):
-            if count == 0:
-                first = int(o)
-            last = int(o)
-            if not pd.isna(v):
-                total = int(v) if total is None else total + int(v)
-            count += 1
-            if count == n:
-                rows.append((*key, group_no, first, last, total))
-                group_no, count, first, last, total = group_no + 1, 0, None, None, None
-        state.update((group_no, count, first, last, total))
-        if rows:
-            yield pd.DataFrame(rows, columns=[*keys, "group_no", f"first_{order}", f"last_{order}", "total"])
+        group_no, count, first, last, total = state.get if state.exists else (0, 0, None, None, None)
+        place, there = pdf[order].to_numpy(), ~pdf[MISSING].to_numpy(dtype=bool)
+        values = pdf[value].to_numpy(dtype=np.int64)
+        _check_range(total or 0, values)
+        # Where each group starts in these rows; the first continues the open one.
+        starts = np.arange(-count, len(pdf), n)
+        starts[0] = 0
+        firsts, lasts = place[starts].tolist(), place[np.append(starts[1:], len(pdf)) - 1].tolist()
+        sums, known = np.add.reduceat(values, starts).tolist(), np.add.reduceat(there.astype(np.int64), starts) > 0
+        sums = [s if k else None for s, k in zip(sums, known)]
+        if count:
+            firsts[0] = first
+            sums[0] = total if sums[0] is None else sums[0] + (total or 0)
+        groups = pd.DataFrame(
+            {
+                **dict(zip(keys, key)),
+                "group_no": np.arange(group_no, group_no + len(starts)),
+                f"first_{order}": firsts,
+                f"last_{order}": lasts,
+                "total": pd.array(sums, "Int64"),
+            }
+        )
+        complete, left = divmod(count + len(pdf), n)
+        open_group = (left, firsts[-1], lasts[-1], sums[-1]) if left else (0, None, None, None)
+        state.update((group_no + complete, *open_group))
+        if complete:
+            yield groups[:complete]
 
     return step
 
@@ -196,7 +213,7 @@ def stream_count_window(stream: DataFrame, keys: list[str], order: str, value: s
     """
     key_schema = ", ".join(f"{k} {t}" for k, t in stream.select(*keys).dtypes)
     order_type = dict(stream.dtypes)[order]
-    return stream.groupBy(*keys).applyInPandasWithState(
+    return _with_marked_value(stream, value).groupBy(*keys).applyInPandasWithState(
         count_group_step(order, value, n, keys),
         outputStructType=f"{key_schema}, group_no long, first_{order} {order_type}, last_{order} {order_type}, total long",
         stateStructType=f"group_no long, count long, first {order_type}, last {order_type}, total long",
@@ -211,7 +228,6 @@ def last_n_step(order: str, value: str, n: int, key_cols: list[str]):
 
     def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf[pdf[value].notna()]
         kept = list(zip(state.get[0], state.get[1])) if state.exists else []
         kept += [(int(o), int(v)) for o, v in zip(pdf[order].to_numpy(), pdf[value].to_numpy())]
         if not kept:
@@ -228,20 +244,41 @@ def last_n_step(order: str, value: str, n: int, key_cols: list[str]):
     return step
 
 
+def _latest_rows(keys: list[str], order: str, n: int):
+    """A step for ``mapInPandas`` that passes on each key's last ``n`` rows, as far as a task can tell."""
+
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(order).groupby(keys, dropna=False, sort=False).tail(n)
+
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = cut(batch if held is None else pd.concat([held, batch]))
+            if len(held) > HELD_ROWS:
+                yield held
+                held = None
+        if held is not None:
+            yield held
+
+    return step
+
+
 def stream_last_n_product(
     stream: DataFrame, keys: list[str], time: str, size: str, order: str, value: str, n: int
 ) -> DataFrame:
     """Product of the last ``n`` values per key and window, updated as rows arrive.
 
     The state holds at most ``n`` pairs per key and window, instead of the whole
-    window. The output is in update form: take the latest row per key and window.
+    window, and tasks drop all other rows before the shuffle. The output is in update form: take the latest row per key and window.
     """
-    windowed = stream.withColumn("__w", F.window(time, size)).withColumn(
+    windowed = stream.where(F.col(value).isNotNull()).withColumn("__w", F.window(time, size)).withColumn(
         "window_start", F.col("__w.start")
     ).withColumn("window_end", F.col("__w.end")).drop("__w")
     key_cols = [*keys, "window_start", "window_end"]
     key_schema = ", ".join(f"{k} {t}" for k, t in windowed.select(*key_cols).dtypes)
-    return windowed.groupBy(*key_cols).applyInPandasWithState(
+    latest = windowed.select(*key_cols, order, value)
+    latest = latest.mapInPandas(_latest_rows(key_cols, order, n), latest.schema)
+    return latest.groupBy(*key_cols).applyInPandasWithState(
         last_n_step(order, value, n, key_cols),
         outputStructType=f"{key_schema}, product long, n_used int",
         stateStructType="orders array<long>, vals array<long>",
@@ -370,18 +407,21 @@ def stateful_map(
     """Apply a user step to each key's rows in ``order``, with per-key state.
 
     ``step(key, rows, state)`` receives the key tuple, the key's rows of one
-    micro-batch as a pandas DataFrame sorted by ``order``, and the saved state
+    micro-batch as a pandas DataFrame sorted by ``order``, with whole numbers in
+    nullable integer columns, so that nulls round nothing, and the saved state
     (a tuple matching ``state_schema``, or ``None`` at first). It returns
     ``(output_rows, new_state)``: a pandas DataFrame matching ``output_schema``
     and the tuple to save (``None`` removes the state). The state is
     checkpointed with the query, so a restarted query continues from it.
     """
 
+    integers = integer_columns(stream, keys)
+
     def run(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(chunks), ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        pdf = restored(pdf, integers).sort_values(order, kind="stable").reset_index(drop=True)
         out, new_state = step(key, pdf, state.get if state.exists else None)
         if new_state is None:
             if state.exists:
@@ -391,7 +431,7 @@ def stateful_map(
         if out is not None and len(out):
             yield out
 
-    return stream.groupBy(*keys).applyInPandasWithState(
+    return with_marked_nulls(stream, integers).groupBy(*keys).applyInPandasWithState(
         run,
         outputStructType=output_schema,
         stateStructType=state_schema,

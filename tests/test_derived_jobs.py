@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from keyedflow.sources.tables import read_table
 from keyedflow.plans import keyed, persons, sales, streams, ticks, words
 from oracle_check import assert_matches, rows_of
 
@@ -51,7 +52,14 @@ def test_refunds_are_approved_while_the_balance_covers_them(spark, data_root, wh
     assert sorted(got) == sorted(expected)
 
 
-def test_live_windows_fire_before_they_close(spark, sf_small):
+def test_every_live_window_fires_until_it_closes(spark, sf_small):
     fired = streams.live_early_firings(spark, sf_small)
-    windows = fired.groupBy("word", "window_start").agg(F.count("*").alias("firings"))
-    assert windows.agg(F.max("firings")).first()[0] >= 2
+    windows = fired.groupBy("word", "window_start", "window_end").agg(
+        F.collect_list("fire_time").alias("times"), F.max_by("total", "fire_time").alias("total")
+    )
+    rows = windows.collect()
+    for row in rows:
+        middle = row["window_start"] + (row["window_end"] - row["window_start"]) / 2
+        assert sorted(row["times"]) in ([middle, row["window_end"]], [row["window_end"]])
+    scores = read_table(spark, sf_small, "word_scores").agg(F.sum("score")).first()[0]
+    assert sum(row["total"] or 0 for row in rows) == scores

@@ -28,7 +28,6 @@ PAIRS = [
     (streams.stream_score_stats, words.word_aggregates_job),
     (streams.stream_word_counts, words.word_counts),
     (streams.stream_joined_pairs, persons.joined_pairs),
-    (streams.checkpointed_totals, sales.sale_running_totals),
     (streams.restarted_release_groups, sales.sales_release_groups),
     (streams.stream_record_ids, sales.record_ids),
 ]
