@@ -481,28 +481,34 @@ def checkpointed_totals(spark: SparkSession, records: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select("partition", "offset", "key", "amount", "total")
 
 
-def buffered_sales(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Accepted sales of a topic, released in groups of 3 per partition, on a restarted stream.
-
-    ``records`` are broker records with UTF-8 values. Each partition's incomplete group waits
-    in the checkpointed state and is restored after each restart; it is never released short.
-    Returns the released rows and, marked ``pending``, those that the last checkpoint holds.
-    """
-    configure(spark)
-    base = work_dir(spark, "sales_release")
+def _released_sales(replay: Replay, decode, base: str) -> DataFrame:
+    """Release groups of the sales that ``decode`` finds in the replayed stream, and what is still pending."""
+    spark = replay.source.sparkSession
     out, checkpoint = os.path.join(base, "released"), os.path.join(base, "ckpt")
 
     def start(streams, ckpt):
-        sales = ingest.parse_sales_lines(decode_topic_records(streams[0]))
+        sales = ingest.parse_sales_lines(decode(streams[0]))
         released = stream_buffered_batches(sales, "partition", "offset", FLUSH_SIZE, ["key", "amount"])
         return _file_sink(released, out, ckpt, "release")
 
-    run_replay(spark, _topic_replay(records, base), start, checkpoint)
+    run_replay(spark, replay, start, checkpoint)
     released = spark.read.schema("partition int, offset long, key string, amount int, flush_id long").parquet(out)
     waiting = pending_rows(spark, os.path.join(checkpoint, "release"))
     return released.withColumn("pending", F.lit(False)).unionByName(waiting.withColumn("pending", F.lit(True)))
 
 
+def buffered_sales(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Accepted sales of a topic, released in groups of 3 per partition, on a restarted stream.
+
+    ``records`` are broker records with UTF-8 values. Each partition's incomplete group waits
+    in the checkpointed state and is restored after each restart; it is never released short.
+    Returns the released rows and, marked ``pending``, those that the last checkpoint holds.
+    """
+    configure(spark)
+    base = work_dir(spark, "sales_release")
+    return _released_sales(_topic_replay(records, base), decode_topic_records, base)
+
+
 def approved_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted sale with whether its key's balance covers it, through a step with per-key state.
 
@@ -580,19 +586,7 @@ def restarted_release_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     released record plus the records still pending at the end.
     """
     base = work_dir(spark, "release")
-    replay = _sales_replay(spark, data_dir, base)
-    out = os.path.join(base, "out")
-
-    def start(streams, ckpt):
-        sales = ingest.parse_sales_lines(streams[0]).select("partition", "offset", "key", "amount")
-        res = stateful.stream_release_groups(sales, "partition", "offset", FLUSH_SIZE, ["key", "amount"])
-        return _file_sink(res, out, ckpt, "q")
-
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
-    emitted = spark.read.schema(
-        "partition int, offset long, key string, amount int, flush_id long, pending boolean, version long"
-    ).parquet(out)
-    return stateful.current_release(emitted, "partition")
+    return _released_sales(_sales_replay(spark, data_dir, base), lambda stream: stream, base)
 
 
 def stream_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ order column (pushed down to the Parquet scan), never a pass through Spark's dri
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +27,10 @@ class Replay:
     There are at least ``chunks`` of them, and more for a large table, so that a
     micro-batch holds about ``rows_per_chunk`` rows at most whatever the table's size.
 
-    ``order`` must be an integer or timestamp column giving arrival order.
-    Chunk boundaries are equal ranges of it between its minimum and maximum,
-    or the given ``bounds`` (microseconds for a timestamp order).
+    ``order`` must be an integer or timestamp column giving arrival order. Chunks
+    are cut at its quantiles, so idle gaps and bursts do not make them uneven; rows
+    of one order value arrive together. Or pass ``bounds`` (microseconds for a
+    timestamp order).
     """
 
     source: DataFrame
@@ -47,14 +49,16 @@ class Replay:
         if self.chunks < 1:
             raise ValueError("a replay needs at least one chunk")
         key = self._key()
-        stats = self.source.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(key).alias("n")).first()
-        if stats is None or stats["lo"] is None:
+        stats = self.source.agg(F.max(key).alias("last"), F.count(key).alias("n")).first()
+        if stats is None or stats["last"] is None:
             self._bounds = [(0, 0)] * self.chunks
             return
         self.chunks = max(self.chunks, math.ceil(stats["n"] / self.rows_per_chunk))
-        lo, hi = int(stats["lo"]), int(stats["hi"])
-        width = max(1, math.ceil((hi - lo + 1) / self.chunks))
-        self._bounds = [(lo + i * width, lo + (i + 1) * width) for i in range(self.chunks)]
+        shares = [i / self.chunks for i in range(self.chunks)]
+        starts = self.source.agg(F.percentile_approx(key, shares, max(10_000, 10 * self.chunks))).first()[0]
+        # The value at each share ends its chunk; the first chunk starts at the least value.
+        starts = [int(starts[0]), *(int(x) + 1 for x in starts[1:])]
+        self._bounds = list(zip(starts, [*starts[1:], int(stats["last"]) + 1]))
 
     def _key(self):
         if dict(self.source.dtypes)[self.order] in ("timestamp", "timestamp_ntz"):
@@ -77,15 +81,25 @@ class Replay:
         return spark.readStream.schema(self.source.schema).parquet(self.landing)
 
 
+def _same_scheme(path: str) -> str:
+    """Local paths appear with one slash or three, depending on who reports them."""
+    return re.sub("^file:/+", "file:/", path)
+
+
 def file_order(df: DataFrame, out: str = "arrival") -> DataFrame:
     """Number the rows of a Parquet scan in file order, for tables whose arrival order is their file order.
 
-    The number is the row's place in its file; files follow each other by name.
-    It comes from the scan itself, so however the scan is split, every read gives the same.
+    The number is the row's place in its file; files follow each other by path, those of
+    a partitioned table by partition folder first. It comes from the scan itself, so however
+    the scan is split, every read gives the same.
     """
-    names = sorted(unquote(path.rsplit("/", 1)[-1]) for path in df.inputFiles())
+    paths = sorted(_same_scheme(path) for path in df.inputFiles())
     row = F.col("_metadata.row_index")
-    if len(names) > 1:
-        place = F.create_map(*(F.lit(x) for i, name in enumerate(names) for x in (name, i)))
-        row = F.shiftleft(F.element_at(place, F.col("_metadata.file_name")).cast("long"), 40) + row
-    return df.select("*", row.alias(out))
+    if len(paths) < 2:
+        return df.select("*", row.alias(out))
+    # Made from pandas, the table of files has a known size, by which Spark picks the join.
+    files = df.sparkSession.createDataFrame(pd.DataFrame({"file_path_": paths, "file_no_": range(len(paths))}))
+    path = F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")
+    placed = df.select("*", row.alias(out), path.alias("file_path_")).join(files, "file_path_")
+    number = F.shiftleft(F.col("file_no_").cast("long"), 40) + F.col(out)
+    return placed.withColumn(out, number).select(*df.columns, out)

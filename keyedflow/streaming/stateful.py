@@ -287,80 +287,6 @@ def stream_last_n_product(
     )
 
 
-def release_step(order: str, n: int, carried: list[str], shard_col: str):
-    """A state step releasing each shard's rows in groups of ``n`` in ``order``.
-
-    State: how many rows the shard has had, the pending rows (fewer than ``n``)
-    and a version counter. Released rows come out with ``pending = false`` and
-    their ``flush_id``; after each call the rows still pending come out too,
-    with ``pending = true`` and the new version, so the latest version per shard
-    is the current pending set (see ``current_release``).
-    """
-
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        cols = [order, *carried]
-        if state.exists:
-            seen, version, pending = state.get[0], state.get[1], state.get[2]
-        else:
-            seen, version, pending = 0, 0, []
-        held = pd.DataFrame([tuple(r) for r in pending], columns=cols)
-        rows = pd.concat([held, pdf[cols]], ignore_index=True).sort_values(order, kind="stable")
-        rows = rows.reset_index(drop=True)
-        first_number = seen - len(held)
-        numbers = first_number + np.arange(len(rows))
-        full = (len(rows) // n) * n
-        version += 1
-        out = rows.copy()
-        out[shard_col] = key[0]
-        out["flush_id"] = numbers // n
-        out["pending"] = np.arange(len(rows)) >= full
-        out["version"] = version
-        released = out[~out["pending"]]
-        still = out[out["pending"]]
-        remaining = [tuple(r) for r in rows.iloc[full:][cols].itertuples(index=False, name=None)]
-        state.update((seen + len(pdf), version, remaining))
-        yield pd.concat([released, still], ignore_index=True)[
-            [shard_col, *cols, "flush_id", "pending", "version"]
-        ]
-
-    return step
-
-
-def stream_release_groups(
-    stream: DataFrame, shard: str, order: str, n: int, carried: list[str]
-) -> DataFrame:
-    """Release each shard's rows in groups of ``n``; the short remainder stays in state.
-
-    Output rows carry ``flush_id``, ``pending`` and ``version``; pass the sink's
-    contents to ``current_release`` for released rows plus the current pending set.
-    """
-    if n < 1:
-        raise ValueError("the group size must be at least 1")
-    types = dict(stream.dtypes)
-    row_type = ", ".join(f"{c}: {types[c]}" for c in [order, *carried])
-    out_cols = ", ".join(f"{c} {types[c]}" for c in [shard, order, *carried])
-    return stream.groupBy(shard).applyInPandasWithState(
-        release_step(order, n, carried, shard),
-        outputStructType=f"{out_cols}, flush_id long, pending boolean, version long",
-        stateStructType=f"seen long, version long, pending array<struct<{row_type}>>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def current_release(emitted: DataFrame, shard: str) -> DataFrame:
-    """Released rows plus the rows pending after each shard's latest step."""
-    from pyspark.sql import Window
-
-    latest = F.max("version").over(Window.partitionBy(shard))
-    return (
-        emitted.withColumn("__latest", latest)
-        .where(~F.col("pending") | (F.col("version") == F.col("__latest")))
-        .drop("__latest", "version")
-    )
-
-
 def id_step(order: str, shard_index: dict, shard_count: int, shard_col: str):
     """A state step numbering each shard's rows from 1 in ``order``, continuing
     from the shard's saved count; id = shard index + n * shard count."""

@@ -6,19 +6,44 @@ is reported again, and the latest report counts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from keyedflow.operators.windows import WINDOW_END, WINDOW_START, fold, window_reduce, with_window
 from keyedflow.sources.sinks import BATCH_COLUMN, batch_path, read_batches, write_results
-from keyedflow.streaming.stateful import stateful_map
+from keyedflow.streaming.exact import MISSING, integer_columns, restored, with_marked_nulls
 
 REPORT = "report_no"
 
 
+class _WindowContents(StatefulProcessor):
+    """Append a window's new rows to its list in the state, and report on the whole list."""
+
+    def __init__(self, group: list[str], columns: list[str], integers: list[str], row_schema: str, func) -> None:
+        self.group, self.columns, self.integers, self.row_schema, self.func = group, columns, integers, row_schema, func
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.rows = handle.getListState("contents", self.row_schema)
+        self.reports = handle.getValueState("reports", "n long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for chunk in rows:
+            new = restored(chunk.set_axis([*self.group, *self.columns, MISSING], axis=1), self.integers)[self.columns]
+            new = new.astype(object).where(new.notna(), None)
+            self.rows.appendList(list(new.itertuples(index=False, name=None)))
+        report = (self.reports.get()[0] if self.reports.exists() else 0) + 1
+        self.reports.update((report,))
+        contents = pd.DataFrame(list(self.rows.get()), columns=self.columns).assign(**dict(zip(self.group, key)))
+        yield self.func(contents).assign(**{REPORT: report})
+
+    def close(self) -> None:
+        """Nothing to release: the state store belongs to the query."""
+
+
 def stream_window_apply(
     stream: DataFrame,
     keys: list[str],
@@ -32,27 +57,20 @@ def stream_window_apply(
 
     ``func`` receives the key, the window bounds and ``columns`` of all rows the window has had
     so far and returns any number of rows of ``schema``, which must name ``keys`` and
-    ``window_start``. The rows are kept in the query's checkpointed state. Pass what the sink
-    holds to ``latest_reports``.
+    ``window_start``. The rows are a list in the query's checkpointed state; a micro-batch
+    writes only its new ones. Pass what the sink holds to ``latest_reports``.
     """
     windowed = with_window(stream, time, size).where(F.col(WINDOW_START).isNotNull())
     group = [*keys, WINDOW_START, WINDOW_END]
     types = dict(windowed.dtypes)
-
-    def step(key, rows: pd.DataFrame, state):
-        report, held = (0, []) if state is None else state
-        values = [tuple(row) for row in held]
-        values += rows[columns].astype(object).where(rows[columns].notna(), None).itertuples(index=False, name=None)
-        contents = pd.DataFrame(values, columns=columns).assign(**dict(zip(group, key)))
-        return func(contents).assign(**{REPORT: report + 1}), (report + 1, values)
-
-    return stateful_map(
-        windowed.select(*group, *(c for c in columns if c not in group)),
-        group,
-        columns,
-        step,
-        f"{schema}, {REPORT} long",
-        f"report long, held array<struct<{', '.join(f'{c}: {types[c]}' for c in columns)}>>",
+    columns = [c for c in columns if c not in group]
+    integers = integer_columns(windowed.select(*columns), [])
+    marked = with_marked_nulls(windowed, integers).select(*group, *columns, MISSING)
+    return marked.groupBy(*group).transformWithStateInPandas(
+        _WindowContents(group, columns, integers, ", ".join(f"`{c}` {types[c]}" for c in columns), func),
+        outputStructType=f"{schema}, {REPORT} long",
+        outputMode="append",
+        timeMode="none",
     )
 
 

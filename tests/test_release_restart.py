@@ -13,8 +13,8 @@ from datetime import datetime, timedelta, timezone
 from keyedflow.operators import ingest
 from keyedflow.session import configure, work_dir
 from keyedflow.sources.replay import Replay
+from keyedflow.streaming.buffers import pending_rows, stream_buffered_batches
 from keyedflow.streaming.runner import run_replay
-from keyedflow.streaming.stateful import current_release, stream_release_groups
 
 LINES = ["s1|x|10", "s2|x|5", "s1||-3", "s1|x|4|", "s1|x|", "s1|x|1|y", "s2|x|abc", "s2|x| 7", "|x|2", "s2|x|1"]
 
@@ -27,22 +27,25 @@ def test_pending_records_survive_a_restart(spark):
     base = work_dir(spark, "release_restart")
     # Two arrivals: the first nine lines, then the last one.
     replay = Replay(df, "offset", os.path.join(base, "in"), bounds=[(0, 9), (9, 10)])
-    out = os.path.join(base, "out")
+    out, checkpoint = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    starts, pending = [], []
 
     def build(streams, ckpt):
+        if starts:
+            # The second run is about to start: see what the first one left in its checkpoint.
+            pending.extend(pending_rows(spark, os.path.join(ckpt, "q")).orderBy("offset").collect())
+        starts.append(ckpt)
         sales = ingest.parse_sales_lines(streams[0]).select("partition", "offset", "key", "amount")
-        res = stream_release_groups(sales, "partition", "offset", 3, ["key", "amount"])
+        res = stream_buffered_batches(sales, "partition", "offset", 3, ["key", "amount"])
         return res.writeStream.format("parquet").option("path", out).option(
             "checkpointLocation", os.path.join(ckpt, "q")
         )
 
-    progress = run_replay(spark, replay, build, os.path.join(base, "ckpt"))
-    emitted = spark.read.parquet(out)
-    first_run = emitted.where("version = 1 and pending").orderBy("offset").collect()
-    assert [(r.key, r.amount) for r in first_run] == [("s1", 4), ("", 2)]
-    final = current_release(emitted, "partition").orderBy("offset").collect()
-    assert [(r.key, r.amount, r.flush_id, r.pending) for r in final] == [
-        ("s1", 10, 0, False), ("s2", 5, 0, False), ("s1", -3, 0, False),
-        ("s1", 4, 1, False), ("", 2, 1, False), ("s2", 1, 1, False),
+    progress = run_replay(spark, replay, build, checkpoint)
+    assert [(r.key, r.amount) for r in pending] == [("s1", 4), ("", 2)]
+    final = spark.read.parquet(out).orderBy("offset").collect()
+    assert [(r.key, r.amount, r.flush_id) for r in final] == [
+        ("s1", 10, 0), ("s2", 5, 0), ("s1", -3, 0), ("s1", 4, 1), ("", 2, 1), ("s2", 1, 1),
     ]
+    assert pending_rows(spark, os.path.join(checkpoint, "q")).count() == 0
     assert len(progress) >= 2
