@@ -53,15 +53,17 @@ def _units(text: Column) -> Column:
 def syncmer_fingerprint(text: str | Column) -> Column:
     """Struct of ``hashes`` (ascending) and ``places`` (1 for the text's first word) of a text's anchors.
 
-    A text of fewer than three characters has its single characters as anchors; null and
-    empty texts have none.
+    Equal words tie, and a tie counts as smallest at the edge, so a text of one repeated word
+    has an anchor. A text of fewer than three characters has its single characters as anchors;
+    null and empty texts have none.
     """
     column = F.col(text) if isinstance(text, str) else text
     tokens = _let(F.coalesce(column, F.lit("")), _units)
 
     def anchor(words: Column, first: Column, i: Column) -> Column:
         inner, last = F.get(words, i + 1), F.get(words, i + 2)
-        return F.when((inner > first) | (inner > last), F.xxhash64(first, inner, last))
+        # The only three words of a text are an anchor in any case.
+        return F.when((inner >= first) | (inner >= last) | (F.size(words) == WORDS), F.xxhash64(first, inner, last))
 
     def anchors(words: Column) -> Column:
         found = F.transform(words, lambda word, i: F.when(i <= F.size(words) - WORDS, anchor(words, word, i)))
@@ -79,7 +81,7 @@ def syncmer_fingerprint(text: str | Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of anchors, from 0 to 1, that two fingerprints have in common at matching places.
 
-    Two fingerprints without anchors are alike.
+    Two fingerprints without anchors are alike: both texts are empty.
     """
 
     def compare(union: Column) -> Column:
