@@ -69,9 +69,14 @@ def nearest_sexes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.array(*(stretch + F.lit(step) for step in (-NEAR_MS, 0, NEAR_MS)))).alias("stretch"),
     )
     both = ages.withColumn("is_age", F.lit(True)).unionByName(sexes.withColumn("is_age", F.lit(False)), allowMissingColumns=True)
-    by_time = Window.partitionBy("name", "stretch").orderBy("event_ms")
-    before = F.last("report", ignorenulls=True).over(by_time.rangeBetween(Window.unboundedPreceding, 0))
-    after = F.first("report", ignorenulls=True).over(by_time.rangeBetween(0, Window.unboundedFollowing))
+    stretches = Window.partitionBy("name", "stretch")
+
+    def latest(order):
+        """The last report so far in ``order``; frames from the start only ever grow, so each row is read once."""
+        frame = stretches.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("report", ignorenulls=True).over(frame)
+
+    before, after = latest(F.asc("event_ms")), latest(F.desc("event_ms"))
     found = both.withColumn("before", before).withColumn("after", after).where("is_age")
     past, ahead = F.col("event_ms") - F.col("before.at"), F.col("after.at") - F.col("event_ms")
     nearest = F.when((past < NEAR_MS) & (ahead.isNull() | (past <= ahead)), F.col("before")).when(ahead < NEAR_MS, F.col("after"))
