@@ -28,6 +28,8 @@ MAX_RANGES = 1 << 12
 #: Code points above which a word is taken apart.
 LONG_WORD = 32
 _SPACE = r"[\x20\x09-\x0D]+"
+#: No script without blanks lies below this range; most texts need only this quick look.
+_HIGH = r"[^\x{0}-\x{DFF}]"
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
@@ -45,7 +47,7 @@ def _units(text: Column) -> Column:
     return _let(
         split(text),
         lambda words: F.when(F.size(words) < WORDS, characters(F.regexp_replace(text, _SPACE, "")))
-        .when(text.rlike(_UNSPACED), _let(split(F.regexp_replace(text, f"({_UNSPACED})", " $1 ")), apart))
+        .when(text.rlike(_HIGH) & text.rlike(_UNSPACED), _let(split(F.regexp_replace(text, f"({_UNSPACED})", " $1 ")), apart))
         .otherwise(apart(words)),
     )
 
