@@ -8,7 +8,7 @@ a hot key does not serialise the job. The streaming forms live in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators.prefix import Blocks, Running, plan_blocks, prefix
@@ -88,40 +88,6 @@ def running_stats(
     ).drop("__incl")
 
 
-def _expiry_base(
-    df: DataFrame, keys: list[str], order: str, value: str, time_ms: str, ttl_ms: int, blocks: Blocks, now: str
-) -> DataFrame:
-    """Columns ``__prior`` (total before the row) and ``__base`` (that total at the
-    latest restart at or before the row).
-
-    A row restarts the key's state when it is the key's first row or ``now`` is
-    at least ``ttl_ms`` after the previous row's time (by ``order``). The total
-    since the restart is then ``__prior + value - __base``.
-    """
-    first = prefix(
-        df,
-        keys,
-        order,
-        [
-            Running("__prior", "sum", F.col(value)),
-            Running("__prev_ms", "last", F.col(time_ms)),
-        ],
-        inclusive=False,
-        blocks=blocks,
-    ).withColumn("__prior", F.coalesce(F.col("__prior"), F.lit(0)).cast("long"))
-    restart = F.col("__prev_ms").isNull() | ((F.col(now) - F.col("__prev_ms")) >= F.lit(ttl_ms))
-    flagged = first.withColumn("__restart_base", F.when(restart, F.col("__prior")))
-    second = prefix(
-        flagged,
-        keys,
-        order,
-        [Running("__base", "last", F.col("__restart_base"))],
-        inclusive=True,
-        blocks=blocks,
-    )
-    return second.drop("__restart_base", "__prev_ms")
-
-
 def expiring_total(
     df: DataFrame,
     keys,
@@ -132,6 +98,7 @@ def expiring_total(
     out: str = "total",
     inclusive: bool = True,
     now: str | None = None,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Running total whose state expires ``ttl_ms`` after the key's last write.
 
@@ -139,11 +106,41 @@ def expiring_total(
     key's previous row finds the state expired and starts a new total; smaller or
     negative gaps keep it. ``inclusive=False`` gives the total before the row.
     ``now`` names a column with the time at which a row finds the state, if that
-    is not the row's own time.
+    is not the row's own time. Times must not be null.
+
+    Rows are scanned once, per key and block of ``order``. A block sums itself up as its
+    first and last time, whether its total started anew inside, and the total since; what
+    a block's first rows inherit follows from the summaries before it.
     """
     keys = _keys(keys)
-    blocks = plan_blocks(df, order)
-    res = _expiry_base(df, keys, order, value, time_ms, ttl_ms, blocks, now or time_ms)
-    own = F.coalesce(F.col(value), F.lit(0)) if inclusive else F.lit(0)
-    total: Column = F.col("__prior") + own - F.col("__base")
-    return res.withColumn(out, total.cast("long")).drop("__prior", "__base")
+    blocks = blocks or plan_blocks(df, order)
+    now = now or time_ms
+    within = Window.partitionBy(*keys, "__block").orderBy(order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.coalesce(F.col(value).cast("long"), F.lit(0))
+    # The join below asks for the same; said here, both its sides are one shuffle, read twice.
+    rows = df.withColumn("__block", blocks.of(order)).where(F.col("__block").isNotNull())
+    rows = rows.withColumns(
+        {"__gap": F.col(now) - F.lag(time_ms).over(within), "__sum": F.sum(own).over(so_far)}
+    )
+    anew = F.when(F.col("__gap") >= ttl_ms, F.col("__sum") - own)
+    rows = rows.withColumn("__base", F.last(anew, ignorenulls=True).over(so_far))
+    since = F.col("__sum") - F.coalesce("__base", F.lit(0))
+
+    summaries = rows.groupBy(*keys, "__block").agg(
+        F.min_by(now, order).alias("first"),
+        F.max_by(time_ms, order).alias("last"),
+        F.max_by(since, order).alias("since"),
+        F.max(F.col("__base").isNotNull()).alias("anew"),
+    )
+    in_order = Window.partitionBy(*keys).orderBy("__block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inherits = F.coalesce(F.col("first") - F.lag("last").over(in_order) < ttl_ms, F.lit(False))
+    summaries = summaries.withColumns({"inherits": inherits, "sum": F.sum("since").over(earlier)})
+    started = F.when(F.col("anew") | ~F.col("inherits"), F.col("sum") - F.col("since"))
+    summaries = summaries.withColumn("alive", F.col("sum") - F.last(started, ignorenulls=True).over(earlier))
+    inherited = F.when(F.col("inherits"), F.lag("alive").over(in_order)).otherwise(0).alias("__inherited")
+
+    rows = rows.join(summaries.select(*keys, "__block", inherited), [*keys, "__block"])
+    total = since + F.when(F.col("__base").isNull(), F.col("__inherited")).otherwise(0)
+    return rows.withColumn(out, total if inclusive else total - own).select(*df.columns, out)
