@@ -6,7 +6,7 @@ time and a 10-second watermark delay; arrival order is ``line_no``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import time_text
@@ -183,6 +183,23 @@ def delays_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ticks took to arrive, per minute of arrival: exact median, 95th and 99th percentile, maximum.
+
+    Equal delays are counted first, so a busy minute is as many rows as it has different
+    delays. A delay is negative if the event time lies ahead.
+    """
+    delay = (F.unix_millis("received_at") - F.col("event_ms")).alias("delay")
+    counted = parsed_ticks(spark, data_dir).groupBy(F.date_trunc("minute", "received_at").alias("minute_start"), delay).count()
+    minute = Window.partitionBy("minute_start")
+    up_to = F.sum("count").over(minute.orderBy("delay"))
+    ranked = counted.withColumns({"up_to": up_to, "all": F.sum("count").over(minute)})
+    reached = {f"p{p}_ms": F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, F.col("delay"))) for p in (50, 95, 99)}
+    return ranked.groupBy("minute_start").agg(
+        F.sum("count").alias("n"), *(column.alias(name) for name, column in reached.items()), F.max("delay").alias("max_ms")
+    )
+
+
 def merge_corrections(summary: DataFrame, corrections: DataFrame) -> DataFrame:
     """``summary`` with corrected windows in the place of their old rows; merging twice changes nothing."""
     untouched = summary.join(corrections, ["code", "window_start"], "left_anti")
@@ -298,3 +315,9 @@ SUMMARY_CORRECTIONS_SQL = f"""WITH {_TICK_FIELDS},
 complete AS ({_SUMMARY}, count(*) FILTER (WHERE NOT (ws_ms + 3000 - 1 <= watermark_ms)) AS published_n
   FROM audit GROUP BY code, ws_ms)
 SELECT code, window_start, window_end, n, published_n, first_time, last_time FROM complete WHERE n > published_n"""
+
+FEED_DELAYS_SQL = f"""WITH t AS ({PARSED_TICKS_SQL}),
+d AS (SELECT date_trunc('minute', received_at) AS minute_start, epoch_us(received_at) // 1000 - event_ms AS delay FROM t)
+SELECT minute_start, count(*) AS n, quantile_disc(delay, 0.5) AS p50_ms, quantile_disc(delay, 0.95) AS p95_ms,
+  quantile_disc(delay, 0.99) AS p99_ms, max(delay) AS max_ms
+FROM d GROUP BY minute_start"""

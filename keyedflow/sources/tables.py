@@ -27,6 +27,11 @@ SCHEMAS = {
     "person_sexes": "name string, sex string, event_ms bigint",
     # Keyed signed values for running state.
     "key_values": "seq bigint, key_id bigint, value bigint, event_ms bigint",
+    # Reports, corrections and cancellations of trades.
+    "trades": (
+        "msg_no bigint, received_at timestamp, trade_id bigint, version int, code string, "
+        "event_ms bigint, price bigint, quantity bigint"
+    ),
 }
 
 

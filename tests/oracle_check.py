@@ -18,6 +18,7 @@ TABLES = [
     "person_ages",
     "person_sexes",
     "key_values",
+    "trades",
 ]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.sources.tables import read_table
-from keyedflow.plans import keyed, persons, sales, streams, ticks, words
+from keyedflow.plans import keyed, persons, sales, streams, ticks, trades, words
 from oracle_check import assert_matches, rows_of
 
 CASES = [
@@ -17,6 +17,10 @@ CASES = [
     (persons.nearest_sexes, persons.NEAREST_SEXES_SQL),
     (ticks.delays_needed, ticks.DELAYS_NEEDED_SQL),
     (ticks.summary_corrections, ticks.SUMMARY_CORRECTIONS_SQL),
+    (ticks.feed_delays, ticks.FEED_DELAYS_SQL),
+    (trades.current_trades, trades.CURRENT_TRADES_SQL),
+    (trades.trade_book, trades.CURRENT_TRADES_SQL),
+    (trades.volume_alerts, trades.VOLUME_ALERTS_SQL),
     (streams.expiring_state_size, streams.EXPIRING_STATE_SIZE_SQL),
     (streams.stream_reduced_windows, streams.STREAM_REDUCED_WINDOWS_SQL),
     (streams.stream_name_windows, streams.STREAM_NAME_WINDOWS_SQL),
