@@ -45,13 +45,14 @@ class _Release(StatefulProcessor):
         if seen // self.n == complete:
             self.pending.appendList(left)
             return
-        held = pd.DataFrame(list(self.pending.get()), columns=new.columns) if seen % self.n else new[:0]
+        released = new[~stay]
+        if seen % self.n:
+            held = pd.DataFrame(list(self.pending.get()), columns=new.columns, dtype=object)
+            released = pd.concat([held, released])
         self.pending.clear()
         if left:
             self.pending.put(left)
-        released = pd.concat([held, new[~stay]])
-        released.insert(0, self.shard, key[0])
-        yield released
+        yield released.assign(**{self.shard: key[0]})[[self.shard, *new.columns]]
 
     def close(self) -> None:
         """Nothing to release: the state store belongs to the query."""
