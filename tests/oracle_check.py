@@ -23,15 +23,13 @@ TABLES = [
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
@@ -41,7 +39,7 @@ def _norm(v):
         return int((v - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     if hasattr(v, "item"):
         return _norm(v.item())
-    if v is pd.NA or v is pd.NaT:
+    if v is pd.NA:
         return None
     return v
 

@@ -21,6 +21,10 @@ CASES = [
     (trades.current_trades, trades.CURRENT_TRADES_SQL),
     (trades.trade_book, trades.CURRENT_TRADES_SQL),
     (trades.volume_alerts, trades.VOLUME_ALERTS_SQL),
+    (trades.trade_bars, trades.TRADE_BARS_SQL),
+    (trades.price_recoveries, trades.PRICE_RECOVERIES_SQL),
+    (trades.silence_alarms, trades.SILENCE_ALARMS_SQL),
+    (trades.messages_once, trades.MESSAGES_ONCE_SQL),
     (streams.expiring_state_size, streams.EXPIRING_STATE_SIZE_SQL),
     (streams.stream_reduced_windows, streams.STREAM_REDUCED_WINDOWS_SQL),
     (streams.stream_name_windows, streams.STREAM_NAME_WINDOWS_SQL),
