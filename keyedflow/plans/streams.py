@@ -614,44 +614,27 @@ def stream_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each micro-batch of parsed ticks: the watermark in force and the rows behind it.
 
-    The watermark of batch ``k`` is the largest event time of batches before
-    ``k`` minus 10 s, as Spark's own watermark is. Each batch reads the maximum
-    the previous batch saved, flags its rows, and saves the new maximum under
-    its own batch id, so a replayed batch reproduces the same report.
+    The watermark is the stream's own, as the query reports it for every micro-batch: 0 in the
+    first one, and carried on from the checkpoint after a restart. Nothing is dropped here, so
+    the rows behind it are those that a windowed job with this delay would count as late.
     """
     base = work_dir(spark, "live_audit")
     replay = _replay(spark, data_dir, "tick_lines", "line_no", base)
-    audit, maxima = os.path.join(base, "audit"), os.path.join(base, "maxima")
-    delay_ms = 10_000
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        parsed = ingest.parse_event_lines(batch).select("line_no", "code", "event_ms")
-        prev_max = None
-        if batch_id > 0:
-            row = read_results(session, batch_path(maxima, batch_id - 1)).first()
-            prev_max = None if row is None else row["max_ms"]
-        watermark = (prev_max or 0) - delay_ms
-        flagged = parsed.select(
-            "line_no",
-            "code",
-            "event_ms",
-            F.lit(watermark).cast("long").alias("watermark_ms"),
-        ).withColumn("behind_watermark", F.col("event_ms") < F.col("watermark_ms"))
-        write_results(flagged, batch_path(audit, batch_id))
-        batch_max = parsed.agg(F.max("event_ms")).first()[0]
-        seen = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        write_results(session.createDataFrame([(new_max,)], "max_ms long"), batch_path(maxima, batch_id))
+    audited = os.path.join(base, "audited")
 
     def start(streams, ckpt):
-        return streams[0].writeStream.foreachBatch(report).option(
-            "checkpointLocation", os.path.join(ckpt, "audit")
-        )
-
-    run_replay(spark, replay, start, os.path.join(base, "ckpt"))
-    return read_batches(spark, audit).select(
-        F.col("batch_id").cast("long"), "line_no", "code", "event_ms", "watermark_ms", "behind_watermark"
+        parsed = ingest.parse_event_lines(streams[0]).select("line_no", "code", "event_ms")
+        timed = parsed.withColumn("event_time", millis_to_timestamp(F.col("event_ms")))
+        return _batch_sink(with_event_time(timed, "event_time", TICK_DELAY), audited, ckpt, "audit", mode="append")
+
+    reports = run_replay(spark, replay, start, os.path.join(base, "ckpt"))
+    in_force = {report["batchId"]: report["eventTime"].get("watermark") for report in reports}
+    batches = spark.createDataFrame(list(in_force.items()), "batch_id long, watermark string")
+    watermark = F.unix_millis(F.col("watermark").cast("timestamp")).alias("watermark_ms")
+    rows = read_batches(spark, audited).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return rows.join(F.broadcast(batches.select("batch_id", watermark)), "batch_id").select(
+        "batch_id", "line_no", "code", "event_ms", "watermark_ms",
+        (F.col("event_ms") < F.col("watermark_ms")).alias("behind_watermark"),
     )
 
 

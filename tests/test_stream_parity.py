@@ -88,7 +88,11 @@ def test_watermark_audit_follows_previous_batches(spark, sf_small):
     parsed = ticks.parsed_ticks(spark, sf_small).toPandas()
     assert Counter(audit["line_no"]) == Counter(parsed["line_no"])
     per_batch = audit.groupby("batch_id").agg(wm=("watermark_ms", "first"), mx=("event_ms", "max")).sort_index()
+    assert len(per_batch) > 1
+    # The stream's watermark starts at 0 and trails the greatest time of earlier micro-batches.
     running = 0
     for _, row in per_batch.iterrows():
-        assert row["wm"] == running - 10_000
+        assert row["wm"] == max(0, running - 10_000)
         running = max(running, row["mx"])
+    assert (audit["behind_watermark"] == (audit["event_ms"] < audit["watermark_ms"])).all()
+    assert audit["behind_watermark"].any()
