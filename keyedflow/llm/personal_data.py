@@ -36,9 +36,9 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _USER_AND_HOST = re.compile(r"[^\s/?#@<>\"']+@[A-Za-z0-9.-]+(?::[0-9]+)?")
-_ACCOUNT = re.compile(
-    r"(?: ?(?:no|nr|number|id)\b\.?)? ?[:=#]? ?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}|[A-Z]{0,2}[0-9][0-9-]{4,18}[0-9])(?![A-Za-z0-9])",
-)
+_AFTER_CUE = re.compile(r"(?: ?(?i:no|nr|number|id)\b\.?)? ?[:=#]? ?")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_ACCOUNT = re.compile(r"[A-Z]{0,2}[0-9][0-9-]{4,18}[0-9](?![A-Za-z0-9])")
 
 
 @cache
@@ -67,12 +67,25 @@ def _is_byte(part: str) -> bool:
     return len(part) <= 3 and int(part or 0) <= 255
 
 
-def _is_account(value: str) -> bool:
-    """An IBAN must pass its modulo-97 check; another number needs six digits."""
+def _is_iban(value: str) -> bool:
+    """The modulo-97 rule of international account numbers."""
     plain = value.replace(" ", "")
-    if re.match(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{10,}", plain):
-        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
-    return sum(c.isdigit() for c in plain) >= 6
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def _account_end(text: str, start: int) -> tuple[int, bool]:
+    """Where the account number at ``start`` ends, and whether there is a valid one.
+
+    Words in capitals may follow an IBAN, so it ends at the last word end at which its check
+    digits are right. Another number needs six digits.
+    """
+    if m := _IBAN.match(text, start):
+        for end in range(m.end(), start + 14, -1):
+            if text[end - 1] != " " and not text[end : end + 1].isalnum() and _is_iban(text[start:end]):
+                return end, True
+    if m := _ACCOUNT.match(text, start):
+        return m.end(), sum(c.isdigit() for c in m[0]) >= 6
+    return start, False
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -102,8 +115,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if start < at - 2 and (m := _USER_AND_HOST.match(text, at + 1)):
                 take("address", start, m.end(), True)
         elif anchor == "cue":
-            if at >= past["account"] and (m := _ACCOUNT.match(text, at + 1)):
-                take("account", m.start(1), m.end(1), _is_account(m[1]))
+            if at >= past["account"]:
+                start = _AFTER_CUE.match(text, at + 1).end()
+                take("account", start, *_account_end(text, start))
         else:
             if at >= past["ip"]:
                 if m := _IP.match(text, at):
