@@ -6,7 +6,8 @@ token). Weak candidates are common in harmless text: ``login`` names, ``blob``
 tokens of mixed characters and ``endpoint`` addresses. A weak candidate is
 reported only when a complementary part lies within its scope, the
 ``scope_chars`` code points around it: a login needs a secret, a blob needs an
-identifier or an endpoint, an endpoint needs a secret. Parts are matched by an interval join on
+identifier or an endpoint, an endpoint needs a secret. Parts that overlap, such as an
+address and a token in its own path, are one thing and do not complement each other. Parts are matched by an interval join on
 scope-sized blocks of the text, so one part meets only its neighbours.
 
 Everything runs as Spark SQL expressions and joins; only spans are shuffled, never texts.
@@ -89,8 +90,10 @@ def _linked(parts: DataFrame, scope_chars: int) -> DataFrame:
     weak = rows.where(F.col("span.rank") >= strong).select("row", "span", F.explode(wanted).alias("role")).select(
         "row", "span", "role", F.explode(F.array(block - 1, block, block + 1)).alias("block")
     )
-    near = rows.select("row", "role", block.alias("block"), F.col("span.start").alias("at"))
-    found = weak.join(near, ["row", "role", "block"]).where(F.abs(F.col("span.start") - F.col("at")) <= scope_chars)
+    near = rows.select("row", "role", block.alias("block"), F.col("span.start").alias("at"), F.col("span.end").alias("until"))
+    apart = (F.col("until") <= F.col("span.start")) | (F.col("at") >= F.col("span.end"))
+    in_scope = F.abs(F.col("span.start") - F.col("at")) <= scope_chars
+    found = weak.join(near, ["row", "role", "block"]).where(in_scope & apart)
     return found.groupBy("row").agg(F.collect_set("span").alias("linked"))
 
 
