@@ -28,6 +28,8 @@ from keyedflow.llm.word_hashes import is_space, window_hashes, words
 
 WINDOW = 8
 MIN_WORDS = 13
+#: Words that a document must share with an item to be removed for it, however short the item.
+LEAST_WORDS = 4
 #: Words of a window that must be told, not placeholders; all of them in a shorter window.
 TOLD = WINDOW // 2
 #: Benchmark windows that fit a filter sent to every task; a larger benchmark is joined without it.
@@ -231,8 +233,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which a benchmark item was found."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash"))
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents in which a benchmark item was found.
+
+    Overlaps of fewer than ``least_words`` words remove nothing: an item of one name or
+    number also stands in documents that have nothing to do with it. Documents with a null
+    text stay; of repeated rows, all stay or none does.
+    """
+    found = find_leaks(docs, benchmark).where(F.col("n_words") >= least_words)
+    leaked = found.select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash"))
     same = docs["doc_id"].cast("long").eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_hash"])
     return docs.join(leaked.distinct(), same, "left_anti")
