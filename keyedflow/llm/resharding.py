@@ -1,8 +1,8 @@
 """Move a corpus to new shards with the fewest bytes in motion.
 
-Documents lie in old shards (their files). A minimum-cost flow from old shard
+Documents lie in old shards: folders named ``shard=<n>``, or else their files. A minimum-cost flow from old shard
 sizes to new capacities says how many bytes each shard hands to each other
-one; what stays costs nothing. The flow is carried out with blocks, small random
+one; what stays costs nothing. Shards whose size is within ``TOLERANCE`` of the mean are left alone. The flow is carried out with blocks, small random
 parts of a shard, and only shards that gain or lose a block are written anew.
 
 Spark's driver sees one size per block: at most ``BLOCKS`` for every old shard,
@@ -21,6 +21,8 @@ from keyedflow.session import work_dir
 
 BLOCKS = 1 << 10
 FILE_BYTES = 128 << 20
+#: How far a shard may be from the mean size, as a share of it, or by twice its smallest block if that is more.
+TOLERANCE = 0.002
 
 
 def document_size(text: str | Column = "text") -> Column:
@@ -71,6 +73,24 @@ def minimum_cost_flow(supply: list[int], demand: list[int], cost: np.ndarray) ->
     return flow
 
 
+def shard_capacities(sizes: list[int], n_shards: int, slack: int) -> list[int]:
+    """New sizes of ``n_shards`` shards, as close to the old ones as ``slack`` around the mean allows.
+
+    ``sizes`` are the old ones; shards beyond ``n_shards`` are given up.
+    """
+    total = sum(sizes)
+    low, high = max(0, total // n_shards - slack), -(-total // n_shards) + slack
+    new = [min(max(size, low), high) for size in (sizes + [0] * n_shards)[:n_shards]]
+    # What is still too much or too little goes to the shards with the most room for it.
+    missing = total - sum(new)
+    limit, sign = (high, 1) if missing > 0 else (low, -1)
+    for i in sorted(range(n_shards), key=lambda i: sign * new[i]):
+        step = min(abs(missing), abs(limit - new[i]))
+        new[i] += sign * step
+        missing -= sign * step
+    return new
+
+
 def assign_blocks(blocks: list[tuple[int, int, int]], capacities: list[int]) -> dict[tuple[int, int], int]:
     """New shard of every (old shard, block, bytes): the flow's amounts filled with whole blocks.
 
@@ -99,20 +119,34 @@ def reshard(docs: DataFrame, n_shards: int = 16) -> DataFrame:
 
     ``docs`` must be read from files: a row is known by its file and its place in
     it, so repeated rows and nulls are told apart. Shard sizes come out near
-    equal in bytes. Existing columns named ``shard`` or ``slot`` are replaced. An
+    equal in bytes; a layout written with ``partitionBy("shard")`` and read again keeps every
+    document in its shard while that is so. Existing columns named ``shard`` or ``slot`` are replaced. An
     empty table gives an empty result.
     """
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
-    old = F.crc32(F.col("_metadata.file_name").cast("binary")) % n_shards
+    folder = F.try_to_number(F.regexp_extract("_metadata.file_path", r"/shard=([0-9]{1,9})/[^/]*$", 1), F.lit("999999999"))
+    by_name = F.crc32(F.col("_metadata.file_name").cast("binary")) % n_shards
+    # Shards beyond the new ones are given up; they count as one to n_shards more.
+    old = F.when(folder < n_shards, folder).when(folder >= n_shards, n_shards + folder % n_shards).otherwise(by_name)
     block = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(BLOCKS))
     rows = docs.select(
-        F.struct(*kept).alias("doc"), old.cast("int").alias("old"), block.cast("int").alias("block"), F.col("_metadata.row_index").alias("at")
+        F.struct(*kept).alias("doc"),
+        old.cast("int").alias("old"),
+        block.cast("int").alias("block"),
+        F.col("_metadata.row_index").alias("at"),
+        F.xxhash64("_metadata.file_path").alias("name"),
     )
     sizes = rows.groupBy("old", "block").agg(F.sum(document_size("doc.text")).alias("bytes"), F.count("*").alias("n")).collect()
     if not sizes:
         return docs.select(*kept, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    total = sum(row["bytes"] for row in sizes)
-    capacities = [total * (i + 1) // n_shards - total * i // n_shards for i in range(n_shards)]
+    present = [0] * max(n_shards, 1 + max(row["old"] for row in sizes))
+    for row in sizes:
+        present[row["old"]] += row["bytes"]
+    slack = max(int(TOLERANCE * sum(present) / n_shards), 2 * min(row["bytes"] for row in sizes))
+    capacities = shard_capacities(present, n_shards, slack)
+    if capacities != present:
+        # Blocks fill shards only nearly; aiming closer keeps the new layout within the tolerance.
+        capacities = shard_capacities(present, n_shards, slack // 2)
     placed = assign_blocks([(row["old"], row["block"], row["bytes"]) for row in sizes], capacities)
     affected = {shard for (before, _), after in placed.items() if before != after for shard in (before, after)}
     plan, filled = [], {}
@@ -128,15 +162,18 @@ def reshard(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     # At most BLOCKS rows for each old shard.
     moves = F.broadcast(spark.createDataFrame(plan, schema))
     in_file = Window.partitionBy("shard", "file").orderBy("old", "block", "at", F.col("name"))
-    rows = rows.withColumn("name", F.xxhash64("at", "old", "block")).join(moves, ["old", "block"])
+    rows = rows.join(moves, ["old", "block"])
     slot = F.col("first") + F.row_number().over(in_file) - 1
     # Whole shards are affected or not; choosing them before numbering shuffles each text once.
     moved, same = (rows.where(which).select("doc", slot.alias("slot"), "shard") for which in ("affected", "not affected"))
+    columns = ["doc.*", "shard", F.col("slot").cast("long").alias("slot")]
+    if not affected:
+        return same.select(*columns)
     path = os.path.join(work_dir(spark, "shards"), "layout")
     moved.write.partitionBy("shard").parquet(path)
     written = spark.read.schema(moved.schema).parquet(path)
     both = written.unionByName(same) if len(affected) < n_shards else written
-    return both.select("doc.*", "shard", F.col("slot").cast("long").alias("slot"))
+    return both.select(*columns)
 
 
 def shard_report(docs: DataFrame, n_shards: int = 16) -> DataFrame:
