@@ -172,7 +172,7 @@ def delays_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     upto = prefix(counts, [], "delay_ms", [Running("kept", "sum", F.col("n"))])
     first = [
-        F.min(F.when(F.col("kept") * 1000 >= F.lit(total) * share, F.struct("delay_ms", "kept"))).alias(f"at_{share}")
+        F.min(F.when(F.col("kept") * 1000 >= F.lit(total * share), F.struct("delay_ms", "kept"))).alias(f"at_{share}")
         for share in KEPT_PERMILLE
     ]
     rows = [F.struct(F.lit(share).alias("share_permille"), F.col(f"at_{share}").alias("at")) for share in KEPT_PERMILLE]
