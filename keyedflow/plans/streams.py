@@ -304,7 +304,8 @@ def stream_name_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(streams, ckpt):
         timed = streams[0].withColumn("event_time", millis_to_timestamp(F.col("event_ms")))
         reports = stream_window_apply(
-            timed, ["name"], "event_time", PERSON_WINDOW, ["event_ms"], persons.first_last, persons.NAME_WINDOW_SCHEMA
+            timed, ["name"], "event_time", PERSON_WINDOW, ["event_ms"], persons.first_last, persons.NAME_WINDOW_SCHEMA,
+            many_windows=True,
         )
         return _file_sink(reports, out, ckpt, "reports")
 

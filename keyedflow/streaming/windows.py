@@ -9,41 +9,67 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from keyedflow.operators.windows import WINDOW_END, WINDOW_START, fold, window_reduce, with_window
 from keyedflow.sources.sinks import BATCH_COLUMN, batch_path, read_batches, write_results
+from keyedflow.streaming.blocks import BLOCK, STRETCH, block_of, stretch_of_windows
 from keyedflow.streaming.exact import MISSING, integer_columns, restored, with_marked_nulls
 
 REPORT = "report_no"
+# Few, since each call reaches its list state through a connection of its own.
+BLOCKS = 64
 
 
 class _WindowContents(StatefulProcessor):
-    """Append a window's new rows to its list in the state, and report on the whole list."""
+    """Append a block's new rows to its state, and report on the windows that got any.
 
-    def __init__(self, group: list[str], columns: list[str], integers: list[str], row_schema: str, func) -> None:
-        self.group, self.columns, self.integers, self.row_schema, self.func = group, columns, integers, row_schema, func
+    The rows of a micro-batch are one entry, in Arrow's file format, which keeps every type exactly.
+    """
+
+    def __init__(self, group: list[str], columns: list[str], integers: list[str], func, many_windows: bool) -> None:
+        self.group, self.columns, self.integers = group, columns, integers
+        self.func, self.many_windows = func, many_windows
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rows = handle.getListState("contents", self.row_schema)
+        self.rows = handle.getListState("contents", "rows binary")
         self.reports = handle.getValueState("reports", "n long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for chunk in rows:
-            new = restored(chunk.set_axis([*self.group, *self.columns, MISSING], axis=1), self.integers)[self.columns]
-            new = new.astype(object).where(new.notna(), None)
-            self.rows.appendList(list(new.itertuples(index=False, name=None)))
-        report = (self.reports.get()[0] if self.reports.exists() else 0) + 1
+        new = pd.concat([chunk.set_axis([BLOCK, STRETCH, *self.group, *self.columns, MISSING], axis=1) for chunk in rows])
+        new = restored(new, self.integers)[[*self.group, *self.columns]].reset_index(drop=True)
+        report, earlier = 1, []
+        if self.reports.exists():
+            report += self.reports.get()[0]
+            touched = new[self.group].drop_duplicates()
+            earlier = [_unpacked(entry[0]).merge(touched, on=self.group) for entry in self.rows.get()]
         self.reports.update((report,))
-        contents = pd.DataFrame(list(self.rows.get()), columns=self.columns).assign(**dict(zip(self.group, key)))
-        yield self.func(contents).assign(**{REPORT: report})
+        self.rows.appendValue((_packed(new),))
+        contents = pd.concat([*(part for part in earlier if len(part)), new], ignore_index=True)
+        if self.many_windows:
+            yield self.func(contents).assign(**{REPORT: report})
+        else:
+            for _, window in contents.groupby(self.group, sort=False, dropna=False):
+                yield self.func(window.reset_index(drop=True)).assign(**{REPORT: report})
 
     def close(self) -> None:
         """Nothing to release: the state store belongs to the query."""
 
 
+def _packed(rows: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_file(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(entry: bytes) -> pd.DataFrame:
+    return pa.ipc.open_file(pa.BufferReader(bytes(entry))).read_all().to_pandas()
+
+
 def stream_window_apply(
     stream: DataFrame,
     keys: list[str],
@@ -52,22 +78,25 @@ def stream_window_apply(
     columns: list[str],
     func: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
+    many_windows: bool = False,
 ) -> DataFrame:
     """Run ``func`` over each key's whole window whenever the window has got new rows.
 
     ``func`` receives the key, the window bounds and ``columns`` of all rows the window has had
     so far and returns any number of rows of ``schema``, which must name ``keys`` and
-    ``window_start``. The rows are a list in the query's checkpointed state; a micro-batch
+    ``window_start``. With ``many_windows=True`` it receives several whole windows at once and
+    returns the rows of all, which is much faster where most windows are small. Rows are kept in
+    the query's checkpointed state, in blocks of keys and successive windows; a micro-batch
     writes only its new ones. Pass what the sink holds to ``latest_reports``.
     """
     windowed = with_window(stream, time, size).where(F.col(WINDOW_START).isNotNull())
     group = [*keys, WINDOW_START, WINDOW_END]
-    types = dict(windowed.dtypes)
     columns = [c for c in columns if c not in group]
     integers = integer_columns(windowed.select(*columns), [])
-    marked = with_marked_nulls(windowed, integers).select(*group, *columns, MISSING)
-    return marked.groupBy(*group).transformWithStateInPandas(
-        _WindowContents(group, columns, integers, ", ".join(f"`{c}` {types[c]}" for c in columns), func),
+    dealt = windowed.select(block_of(keys, BLOCKS), stretch_of_windows(), *group, *columns)
+    marked = with_marked_nulls(dealt, integers)
+    return marked.groupBy(BLOCK, STRETCH).transformWithStateInPandas(
+        _WindowContents(group, columns, integers, func, many_windows),
         outputStructType=f"{schema}, {REPORT} long",
         outputMode="append",
         timeMode="none",
