@@ -5,7 +5,8 @@ chunks), sorts them by the arrival ``order`` column, continues from the state
 saved for the key, emits one row per input row, and saves the new state. The
 state store is checkpointed with the query, so a restarted query continues
 where it stopped. A key's rows of one micro-batch are processed by one Python
-call, so the micro-batch size bounds the memory a hot key needs.
+call, so the micro-batch size bounds the memory a hot key needs. Steps for
+streams with very many keys handle a block of keys in each call instead.
 
 Pandas arithmetic on int64 wraps silently, so every running sum is checked
 against an exact Python-integer bound and raises on overflow, as the SQL forms
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyedflow.streaming.blocks import map_blocks
 from keyedflow.streaming.exact import integer_columns, restored, with_marked_nulls
 
 _INT64_MAX = np.iinfo(np.int64).max
@@ -223,23 +225,27 @@ def stream_count_window(stream: DataFrame, keys: list[str], order: str, value: s
 
 
 def last_n_step(order: str, value: str, n: int, key_cols: list[str]):
-    """A state step keeping the last ``n`` (order, value) pairs of a key and window
-    and emitting their product after every micro-batch that touches it."""
-
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        kept = list(zip(state.get[0], state.get[1])) if state.exists else []
-        kept += [(int(o), int(v)) for o, v in zip(pdf[order].to_numpy(), pdf[value].to_numpy())]
-        if not kept:
-            return
-        kept = sorted(kept)[-n:]
-        product = 1
-        for _, v in kept:
-            product *= v
-        if abs(product) > _INT64_MAX:
+    """A step for a block of keys and windows that keeps the last ``n`` (order, value) pairs of
+    each and returns their product after every micro-batch that touches it."""
+
+    def step(codes: np.ndarray, rows: pd.DataFrame, states: list) -> pd.DataFrame:
+        held = [(c, o, v) for c, pairs in enumerate(states) if pairs is not None for o, v in zip(*pairs)]
+        held = np.array(held, np.int64).reshape(-1, 3)
+        new = np.column_stack([codes, rows[order].to_numpy(np.int64), rows[value].to_numpy(np.int64)])
+        code, place, score = np.concatenate([held, new]).T
+        by = np.lexsort((score, place, code))
+        every = np.arange(len(states))
+        latest = by[np.searchsorted(code[by], every, "right")[code[by]] - np.arange(len(by)) <= n]
+        starts = np.searchsorted(code[latest], every)
+        ends = np.append(starts[1:], len(latest))
+        # Products of Python integers are exact.
+        products = np.multiply.reduceat(score[latest].astype(object), starts)
+        if max(map(abs, products)) > _INT64_MAX:
             raise OverflowError("product out of the 64-bit range")
-        state.update(([o for o, _ in kept], [v for _, v in kept]))
-        yield pd.DataFrame([(*key, product, len(kept))], columns=[*key_cols, "product", "n_used"])
+        orders, vals = place[latest].tolist(), score[latest].tolist()
+        states[:] = [(orders[a:b], vals[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        firsts = np.unique(codes, return_index=True)[1]
+        return rows[key_cols].iloc[firsts].assign(product=products.astype(np.int64), n_used=ends - starts)
 
     return step
 
@@ -247,18 +253,23 @@ def last_n_step(order: str, value: str, n: int, key_cols: list[str]):
 def _latest_rows(keys: list[str], order: str, n: int):
     """A step for ``mapInPandas`` that passes on each key's last ``n`` rows, as far as a task can tell."""
 
-    def cut(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(order).groupby(keys, dropna=False, sort=False).tail(n)
+    def cut(held: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(held).sort_values(order).groupby(keys, dropna=False, sort=False).tail(n)
 
     def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held, size = [], 0
         for batch in batches:
-            held = cut(batch if held is None else pd.concat([held, batch]))
-            if len(held) > HELD_ROWS:
-                yield held
-                held = None
-        if held is not None:
-            yield held
+            held.append(batch)
+            size += len(batch)
+            if size > HELD_ROWS:
+                rows = cut(held)
+                held, size = [rows], len(rows)
+                # Rows that hardly get fewer are passed on, so that none is sorted again and again.
+                if size > HELD_ROWS // 2:
+                    yield rows
+                    held, size = [], 0
+        if held:
+            yield cut(held)
 
     return step
 
@@ -277,13 +288,16 @@ def stream_last_n_product(
     key_cols = [*keys, "window_start", "window_end"]
     key_schema = ", ".join(f"{k} {t}" for k, t in windowed.select(*key_cols).dtypes)
     latest = windowed.select(*key_cols, order, value)
-    latest = latest.mapInPandas(_latest_rows(key_cols, order, n), latest.schema)
-    return latest.groupBy(*key_cols).applyInPandasWithState(
+    latest = latest.mapInPandas(_latest_rows([*keys, "window_start"], order, n), latest.schema)
+    return map_blocks(
+        latest,
+        key_cols,
+        [order],
         last_n_step(order, value, n, key_cols),
-        outputStructType=f"{key_schema}, product long, n_used int",
-        stateStructType="orders array<long>, vals array<long>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        f"{key_schema}, product long, n_used int",
+        "orders array<long>, vals array<long>",
+        output_mode="update",
+        windows=True,
     )
 
 

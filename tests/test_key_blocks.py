@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.session import configure, work_dir
 from keyedflow.sources.replay import Replay
-from keyedflow.streaming import windows
+from keyedflow.streaming import stateful, windows
 from keyedflow.streaming.runner import run_replay
 
 KEYS = 600
@@ -53,3 +53,13 @@ def test_one_call_handles_many_whole_windows(spark):
         assert max(r.together for r in found) > 1 if many else {r.together for r in found} == {1}
         last = {r.k: (r.n, r.total) for r in sorted(found, key=lambda r: r.report_no)}
         assert last == {k or None: (4, 4 * k + 6 * KEYS) for k in range(KEYS)}
+
+
+def test_last_values_of_many_windows_share_a_state(spark):
+    found, checkpoint = _run(
+        spark, _numbers(spark).withColumn("v", F.when(F.col("n") < KEYS, 7).otherwise(F.col("n"))),
+        lambda s: stateful.stream_last_n_product(s, ["k"], "at", "10 seconds", "n", "v", 3), "update",
+    )
+    products = {r.k: (r.product, r.n_used) for r in found}
+    assert products == {k or None: ((k + KEYS) * (k + 2 * KEYS) * (k + 3 * KEYS), 3) for k in range(KEYS)}
+    assert spark.read.format("statestore").load(checkpoint).count() < KEYS
