@@ -113,16 +113,16 @@ def record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select("partition", "offset", "id")
 
 
-def approve_refunds(key, sales: pd.DataFrame, state):
-    """A step for ``stateful_map``: approve an amount unless the key's balance would fall below 0."""
-    balance = 0 if state is None else state[0]
-    approved, balances = [], []
-    for amount in sales["amount"].tolist():
-        approved.append(balance + amount >= 0)
-        balance += amount if approved[-1] else 0
-        balances.append(balance)
-    rows = sales[["partition", "offset", "key", "amount"]]
-    return rows.assign(approved=approved, balance=balances), (balance,)
+def approve_refunds(codes, sales: pd.DataFrame, states: list) -> pd.DataFrame:
+    """A step for ``stateful_map`` over many keys: approve an amount unless its key's balance would fall below 0."""
+    balances = [0 if state is None else state[0] for state in states]
+    approved, after = [], []
+    for key, amount in zip(codes.tolist(), sales["amount"].tolist()):
+        approved.append(balances[key] + amount >= 0)
+        balances[key] += amount if approved[-1] else 0
+        after.append(balances[key])
+    states[:] = [(balance,) for balance in balances]
+    return sales[["partition", "offset", "key", "amount"]].assign(approved=approved, balance=after)
 
 
 # DuckDB statements of what the sales jobs return, over a view named sales_log.

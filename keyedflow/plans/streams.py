@@ -522,7 +522,9 @@ def approved_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(streams, ckpt):
         accepted = ingest.parse_sales_lines(streams[0])
-        decisions = stateful.stateful_map(accepted, ["key"], SALES_ORDER, sales.approve_refunds, schema, "balance long")
+        decisions = stateful.stateful_map(
+            accepted, ["key"], SALES_ORDER, sales.approve_refunds, schema, "balance long", many_keys=True
+        )
         return _file_sink(decisions, out, ckpt, "decisions")
 
     run_replay(spark, replay, start, os.path.join(base, "ckpt"))

@@ -343,6 +343,7 @@ def stateful_map(
     step,
     output_schema: str,
     state_schema: str,
+    many_keys: bool = False,
 ) -> DataFrame:
     """Apply a user step to each key's rows in ``order``, with per-key state.
 
@@ -353,7 +354,14 @@ def stateful_map(
     ``(output_rows, new_state)``: a pandas DataFrame matching ``output_schema``
     and the tuple to save (``None`` removes the state). The state is
     checkpointed with the query, so a restarted query continues from it.
+
+    With ``many_keys=True``, which is much faster where most keys have few rows, one call
+    ``step(codes, rows, states)`` handles many keys. ``rows`` are in ``order`` across keys;
+    row ``i`` belongs to the key whose saved state is ``states[codes[i]]``. The step replaces
+    the states in that list and returns the output rows.
     """
+    if many_keys:
+        return map_blocks(stream, keys, order, step, output_schema, state_schema, integers=integer_columns(stream, []))
 
     integers = integer_columns(stream, keys)
 

@@ -63,3 +63,19 @@ def test_last_values_of_many_windows_share_a_state(spark):
     products = {r.k: (r.product, r.n_used) for r in found}
     assert products == {k or None: ((k + KEYS) * (k + 2 * KEYS) * (k + 3 * KEYS), 3) for k in range(KEYS)}
     assert spark.read.format("statestore").load(checkpoint).count() < KEYS
+
+
+def test_one_call_of_a_user_step_handles_many_keys(spark):
+    def count(codes, rows: pd.DataFrame, states: list) -> pd.DataFrame:
+        seen = []
+        for code in codes.tolist():
+            states[code] = (1 if states[code] is None else states[code][0] + 1,)
+            seen.append(states[code][0])
+        return rows[["k", "n"]].assign(seen=seen, together=len(states))
+
+    found, _ = _run(
+        spark, _numbers(spark),
+        lambda s: stateful.stateful_map(s, ["k"], ["n"], count, "k long, n long, seen long, together long", "seen long", many_keys=True),
+    )
+    assert sorted((r.n, r.k, r.seen) for r in found) == [(n, n % KEYS or None, n // KEYS + 1) for n in range(4 * KEYS)]
+    assert max(r.together for r in found) > 1
