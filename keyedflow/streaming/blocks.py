@@ -8,7 +8,7 @@ the checkpoint has an entry for each of its keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from keyedflow.operators.windows import WINDOW_END, WINDOW_START
-from keyedflow.streaming.exact import restored, with_marked_nulls
+from keyedflow.streaming.exact import integer_columns, restored, with_marked_nulls
 
 KEY, BLOCK, STRETCH = "__key", "__block", "__stretch"
 BLOCKS = 256
@@ -43,14 +43,15 @@ def stretch_of_windows() -> Column:
 
 def map_blocks(
     stream: DataFrame, keys: list[str], order: list[str], step: BlockStep, output_schema: str, state_schema: str,
-    output_mode: str = "append", windows: bool = False, integers: Sequence[str] = (),
+    output_mode: str = "append", windows: bool = False,
 ) -> DataFrame:
     """Run ``step`` over the rows of each block in ``order``, with a state of ``state_schema`` for every key.
 
     With ``windows``, the keys belong to windows, whose bounds are columns of ``stream``.
-    Whole numbers in the columns ``integers`` reach the step exactly, even beside nulls.
+    Whole numbers, keys included, reach the step exactly, even beside nulls.
     A step that sets a key's state to None removes it.
     """
+    integers = integer_columns(stream, [])
     fields = StructType.fromDDL(state_schema).fields
     saved_as = StructType(
         [StructField("keys", ArrayType(StringType())), *(StructField(f.name, ArrayType(f.dataType)) for f in fields)]
@@ -62,7 +63,7 @@ def map_blocks(
             return
         rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
         codes, names = pd.factorize(rows.pop(KEY))
-        rows = restored(rows, integers) if integers else rows
+        rows = restored(rows, integers)
         saved = {}
         if state.exists:
             held, *columns = state.get
@@ -81,8 +82,7 @@ def map_blocks(
     # Keys of any type are told apart by their text.
     text = F.to_json(F.struct(*keys), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias(KEY)
     groups = {BLOCK: block_of(keys)} | ({STRETCH: stretch_of_windows()} if windows else {})
-    dealt = stream.select("*", text, *groups.values())
-    dealt = with_marked_nulls(dealt, integers) if integers else dealt
+    dealt = with_marked_nulls(stream.select("*", text, *groups.values()), integers)
     return dealt.groupBy(*groups).applyInPandasWithState(
         run,
         outputStructType=output_schema,

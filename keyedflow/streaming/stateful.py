@@ -131,6 +131,42 @@ def running_step(
     return step
 
 
+def _check_ranges(bases: np.ndarray, codes: np.ndarray, values: np.ndarray) -> None:
+    """Raise if the running sum of any key could leave int64; only sums that come near are added up exactly."""
+    sums = np.bincount(codes, np.abs(values.astype(float)), len(bases)) + np.abs(bases.astype(float))
+    for code in np.flatnonzero(sums > _INT64_MAX // 2):
+        _check_range(bases[code], values[codes == code])
+
+
+def running_block_step(value: str, out_cols: list[str]):
+    """The columns of ``running_step`` without expiry, for a block of keys (state: total, least value)."""
+
+    def step(codes: np.ndarray, rows: pd.DataFrame, states: list) -> pd.DataFrame:
+        total = np.array([0 if s is None else s[0] for s in states], np.int64)
+        least = np.array([_INT64_MAX if s is None or s[1] is None else s[1] for s in states], np.int64)
+        seen = np.array([s is not None and s[1] is not None for s in states])
+        has = ~rows[MISSING].to_numpy(dtype=bool)
+        vals = rows[value].to_numpy(dtype=np.int64)
+        _check_ranges(total, codes, vals)
+        incl = total[codes] + pd.Series(vals).groupby(codes).cumsum().to_numpy()
+        run_min = pd.Series(np.where(has, vals, _INT64_MAX)).groupby(codes).cummin().to_numpy()
+        run_min = np.minimum(run_min, least[codes])
+        seen_now = pd.Series(has.astype(np.int64)).groupby(codes).cummax().to_numpy(dtype=bool) | seen[codes]
+        out = rows[out_cols].copy()
+        if value in out_cols:
+            out[value] = pd.arrays.IntegerArray(vals, ~has)
+        last = np.zeros(len(states), np.int64)
+        last[codes] = np.arange(len(codes))
+        states[:] = [
+            (t, m if s else None) for t, m, s in zip(incl[last].tolist(), run_min[last].tolist(), seen_now[last].tolist())
+        ]
+        return out.assign(
+            prior_total=incl - vals, total=incl, least=pd.arrays.IntegerArray(run_min, ~seen_now), ttl_prior=0, ttl_total=0
+        )
+
+    return step
+
+
 def stream_running(
     stream: DataFrame,
     keys: list[str],
@@ -153,6 +189,9 @@ def stream_running(
     """
     if release_expired and ttl_ms is None:
         raise ValueError("releasing expired state needs ttl_ms")
+    if ttl_ms is None:
+        marked = _with_marked_value(stream, value)
+        return map_blocks(marked, keys, order, running_block_step(value, out_cols), out_schema, "total long, least long")
     timeout = GroupStateTimeout.EventTimeTimeout if release_expired else GroupStateTimeout.NoTimeout
     return _with_marked_value(stream, value).groupBy(*keys).applyInPandasWithState(
         running_step(keys, order, value, time_ms, ttl_ms, out_cols, release_expired),
@@ -361,7 +400,7 @@ def stateful_map(
     the states in that list and returns the output rows.
     """
     if many_keys:
-        return map_blocks(stream, keys, order, step, output_schema, state_schema, integers=integer_columns(stream, []))
+        return map_blocks(stream, keys, order, step, output_schema, state_schema)
 
     integers = integer_columns(stream, keys)
 

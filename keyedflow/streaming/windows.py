@@ -92,7 +92,7 @@ def stream_window_apply(
     windowed = with_window(stream, time, size).where(F.col(WINDOW_START).isNotNull())
     group = [*keys, WINDOW_START, WINDOW_END]
     columns = [c for c in columns if c not in group]
-    integers = integer_columns(windowed.select(*columns), [])
+    integers = integer_columns(windowed.select(*group, *columns), [])
     dealt = windowed.select(block_of(keys, BLOCKS), stretch_of_windows(), *group, *columns)
     marked = with_marked_nulls(dealt, integers)
     return marked.groupBy(BLOCK, STRETCH).transformWithStateInPandas(

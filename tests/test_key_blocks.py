@@ -79,3 +79,20 @@ def test_one_call_of_a_user_step_handles_many_keys(spark):
     )
     assert sorted((r.n, r.k, r.seen) for r in found) == [(n, n % KEYS or None, n // KEYS + 1) for n in range(4 * KEYS)]
     assert max(r.together for r in found) > 1
+
+
+def test_running_totals_of_many_keys_share_a_state(spark):
+    schema = "k long, n long, prior_total long, total long, least long, ttl_prior long, ttl_total long"
+    # Half of the keys have no value at first.
+    rows = _numbers(spark).withColumn("v", F.when((F.col("n") >= KEYS) | (F.col("n") % 2 == 0), F.col("n") - 3 * KEYS))
+    found, checkpoint = _run(spark, rows, lambda s: stateful.stream_running(s, ["k"], ["n"], "v", ["k", "n"], schema))
+    expected = []
+    for k in range(KEYS):
+        total, least = 0, None
+        for n in range(k, 4 * KEYS, KEYS):
+            value = n - 3 * KEYS if n >= KEYS or n % 2 == 0 else None
+            before, total = total, total + (value or 0)
+            least = value if least is None else min(least, value)
+            expected.append((n, k or None, before, total, least))
+    assert sorted((r.n, r.k, r.prior_total, r.total, r.least) for r in found) == sorted(expected)
+    assert spark.read.format("statestore").load(checkpoint).count() < KEYS
